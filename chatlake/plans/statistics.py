@@ -8,7 +8,6 @@ the result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatlake.operators import stats, store
 from chatlake.sources import tables
@@ -75,9 +74,7 @@ def first_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.first_urls(current(spark, tables_dir, ["content"]))
 
 
-def top_posters_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top posters straight from captured transcript pages (extract, upsert, rank)."""
-    from chatlake.operators import extract
+def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import graph
 
-    messages = extract.archive_messages(tables.page_captures(spark, tables_dir))
-    return stats.top_posters(messages.where(F.col("id").isNotNull()))
+    return graph.reply_threads(current(spark, tables_dir, ["parent_message_id"]))
