@@ -99,21 +99,29 @@ def board_phrases(boards: DataFrame) -> list[tuple[str, str]]:
     return sorted((r["board"], r["phrase"]) for r in usable)
 
 
-def board_counts(messages: DataFrame, boards: list[tuple[str, str]]) -> DataFrame:
+def board_counts(messages: DataFrame, boards: list[tuple[str, str]], posts_board: str | None = None) -> DataFrame:
     """(board, author, count) for every board and author, zero totals kept.
 
     Each pass computes one sum column per phrase in a single aggregate by
     author, so the shuffle carries one row per author per pass, however many
-    messages there are; the per-board rows are unpivoted afterwards.
+    messages there are; the per-board rows are unpivoted afterwards. With
+    ``posts_board`` the first pass also counts messages per author under
+    that board name, so the posters board costs no extra scan.
     """
     named = _named(messages).select("author", "content")
     parts = []
-    for start in range(0, len(boards), PHRASES_PER_PASS):
-        chunk = boards[start : start + PHRASES_PER_PASS]
+    chunks = [boards[i : i + PHRASES_PER_PASS] for i in range(0, len(boards), PHRASES_PER_PASS)] or [[]]
+    for n, chunk in enumerate(chunks):
         sums = [
             F.sum(phrase_count(F.col("content"), phrase)).cast("bigint").alias(f"c{i}")
             for i, (_, phrase) in enumerate(chunk)
         ]
+        if posts_board is not None and n == 0:
+            chunk = [(posts_board, None)] + list(chunk)
+            sums = [F.count(F.lit(1)).alias("c0")] + [
+                F.sum(phrase_count(F.col("content"), phrase)).cast("bigint").alias(f"c{i + 1}")
+                for i, (_, phrase) in enumerate(chunk[1:])
+            ]
         per_author = named.groupBy("author").agg(*sums)
         stacked = F.explode(
             F.array(
@@ -156,3 +164,39 @@ def phrase_leaderboards(messages: DataFrame, boards: DataFrame, k: int = DEFAULT
 def first_urls(messages: DataFrame) -> DataFrame:
     """The first web address written in each message (NULL when none)."""
     return messages.select("id", first_url(F.col("content")).alias("url"))
+
+
+# Counters kept per task by the approximate top posters. The estimate of an
+# author undercounts by at most N/(k+1) for N named messages.
+HEAVY_HITTER_COUNTERS = 2000
+
+
+def _misra_gries(k: int):
+    def summarise(batches):
+        import pandas as pd
+
+        counters = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf["author"].value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({"author": counters.index.astype(object), "count": counters.values.astype("int64")})
+
+    return summarise
+
+
+def approx_top_posters(messages: DataFrame, k: int = DEFAULT_BOARD_SIZE, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Approximate top ``k`` posters with bounded count error (Misra-Gries summaries).
+
+    Each task folds its messages into at most ``counters`` (author, count)
+    counters; summaries from all tasks are added by author and the best
+    ``k`` kept. Every estimate is at most N/(counters+1) below the exact
+    count, and the shuffle carries at most ``counters`` rows per task
+    whatever the number of messages or authors.
+    """
+    named = _named(messages).select("author")
+    summaries = named.mapInPandas(_misra_gries(counters), "author string, count bigint")
+    totals = summaries.groupBy("author").agg(F.sum("count").cast("bigint").alias("count"))
+    return totals.orderBy(F.col("count").desc(), F.col("author").asc()).limit(k)

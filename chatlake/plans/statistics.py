@@ -78,3 +78,49 @@ def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chatlake.operators import graph
 
     return graph.reply_threads(current(spark, tables_dir, ["parent_message_id"]))
+
+
+def message_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import content
+
+    return content.message_images(current(spark, tables_dir, ["content"]))
+
+
+def messages_with_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import content
+
+    return content.messages_with_images(current(spark, tables_dir, ["content"]))
+
+
+def image_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import content
+
+    return content.image_catalog(current(spark, tables_dir, ["content"]))
+
+
+def approx_image_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import content
+
+    return content.approx_image_count(current(spark, tables_dir, ["content"]))
+
+
+def plain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import content
+
+    return content.plain_text(current(spark, tables_dir, ["content"]))
+
+
+def approx_top_posters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_top_posters(current(spark, tables_dir, _NAME))
+
+
+def with_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import enrich
+
+    return enrich.with_parent(current(spark, tables_dir, ["content", "owner_user_id", "owner_user_name", "parent_message_id"]))
+
+
+def resolve_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from chatlake.operators import enrich
+
+    return enrich.resolve_members(current(spark, tables_dir, ["pinner_user_ids", "pinner_user_names"]))
