@@ -156,6 +156,19 @@ def _arrow_mapper(parse_row, out_schema: T.StructType):
     return run
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before Python parsing.
+
+    A page archive packed into few large row groups scans as few partitions,
+    which would leave the parse on a handful of cores. Large inputs already
+    scan as many partitions and are left as they are (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _has_body():
     return F.col("body").isNotNull() & (F.length("body") > 0)
 
@@ -192,7 +205,7 @@ def parse_transcript_pages(pages: DataFrame, site: str = SITE) -> DataFrame:
         path.rlike(r"^/transcript/[0-9]+$").alias("landing"),
         F.coalesce(F.regexp_count(F.col("body"), F.lit('id="message')), F.lit(0)).cast("bigint").alias("markers"),
     )
-    return transcripts.mapInArrow(_arrow_mapper(_transcript_row, PARSED_TRANSCRIPT), PARSED_TRANSCRIPT)
+    return spread(transcripts).mapInArrow(_arrow_mapper(_transcript_row, PARSED_TRANSCRIPT), PARSED_TRANSCRIPT)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -299,7 +312,7 @@ def extract_histories(pages: DataFrame, site: str = SITE) -> DataFrame:
     histories = pages.where(_path_matches(r"^/messages/[0-9]+/history$", site) & _has_body()).select(
         "seq", "entity_id", "captured_at", "body"
     )
-    return histories.mapInArrow(_arrow_mapper(_history_row, PARSED_HISTORY), PARSED_HISTORY)
+    return spread(histories).mapInArrow(_arrow_mapper(_history_row, PARSED_HISTORY), PARSED_HISTORY)
 
 
 def latest_histories(histories: DataFrame) -> DataFrame:
@@ -322,7 +335,7 @@ def extract_users(pages: DataFrame, site: str = SITE) -> DataFrame:
     profiles = pages.where(_path_matches(r"^/users/[0-9]+$", site) & _has_body()).select(
         "seq", "entity_id", "captured_at", "body"
     )
-    return profiles.mapInArrow(_arrow_mapper(_profile_row, PARSED_PROFILE), PARSED_PROFILE)
+    return spread(profiles).mapInArrow(_arrow_mapper(_profile_row, PARSED_PROFILE), PARSED_PROFILE)
 
 
 def _room_row(row: dict):
@@ -337,7 +350,7 @@ def extract_rooms(pages: DataFrame, site: str = SITE) -> DataFrame:
     rooms = pages.where(_path_matches(r"^/rooms/info/[0-9]+$", site) & _has_body()).select(
         "seq", "entity_id", "body"
     )
-    return rooms.mapInArrow(_arrow_mapper(_room_row, PARSED_ROOM), PARSED_ROOM)
+    return spread(rooms).mapInArrow(_arrow_mapper(_room_row, PARSED_ROOM), PARSED_ROOM)
 
 
 # ------------------------------------------------------ room member lists (JVM)
@@ -381,8 +394,8 @@ def extract_present_users(pages: DataFrame, site: str = SITE) -> DataFrame:
     inner = F.slice(lines, 2, F.greatest(F.size(lines) - 2, F.lit(0)))
     exploded = rooms.select("seq", F.col("entity_id").alias("room_id"), F.posexplode(inner).alias("pos", "line"))
     user_id = F.regexp_extract(F.col("line"), r"id: ([0-9]+),", 1)
-    user_name = F.regexp_extract(F.col("line"), r"name: \(\"(.*?)\"\)(,|\s*$)", 1)
-    has_name = F.col("line").rlike(r"name: \(\".*?\"\)(,|\s*$)")
+    user_name = F.regexp_extract(F.col("line"), r"name: \(\"(.*?)\"\)", 1)
+    has_name = F.col("line").rlike(r"name: \(\".*?\"\)")
     return exploded.select(
         "seq",
         "room_id",

@@ -42,3 +42,8 @@ def odd_dir() -> str:
     if not os.path.isdir(odd):
         pytest.skip("no folder of odd tables")
     return odd
+
+
+@pytest.fixture(scope="session")
+def tables_root() -> str:
+    return data_root()
