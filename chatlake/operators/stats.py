@@ -139,6 +139,9 @@ def board_counts(messages: DataFrame, boards: list[tuple[str, str]], posts_board
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
+    if len({board for board, _ in boards} | ({posts_board} if posts_board else set())) < len(boards) + bool(posts_board):
+        # A board configured with several phrases counts all of them.
+        result = result.groupBy("board", "author").agg(F.sum("count").cast("bigint").alias("count"))
     return result
 
 
