@@ -36,6 +36,7 @@ def upsert_keyed(df: DataFrame, path: str, key, batch_id, order=None) -> None:
     rows = latest_by_key(df, keys, orders) if orders else df.dropDuplicates(keys)
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -52,8 +53,11 @@ def upsert_batches(df: DataFrame, path: str, key, batch_column: str, order) -> N
     keys = _as_list(key)
     orders = _as_list(order)
     rows = latest_by_key(df, keys + [batch_column], orders)
+    # Rebalance on the batch column: each batch lands in few files, and AQE
+    # splits a batch too large for one task instead of writing it from one.
     (
         rows.withColumn(BATCH_COLUMN, F.col(batch_column).cast("bigint"))
+        .hint("rebalance", BATCH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -82,7 +86,8 @@ def replace_partition(df: DataFrame, path: str, partition_column: str) -> None:
     that board (no stale ranks) and leaves the other boards as they are.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
