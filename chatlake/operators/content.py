@@ -76,3 +76,11 @@ def approx_image_count(messages: DataFrame, rsd: float = IMAGE_COUNT_RSD) -> Dat
 def plain_text(messages: DataFrame) -> DataFrame:
     """Per message, its content without tags and comments, references decoded once."""
     return messages.select("id", _plain_text(F.col("content")).alias("text"))
+
+
+def with_plain_text(df: DataFrame, column: str, out: str = "text") -> DataFrame:
+    """``df`` with the plain text of markup ``column`` added as ``out`` (NULL stays NULL).
+
+    Used for message content and room descriptions alike.
+    """
+    return df.withColumn(out, _plain_text(F.col(column)))

@@ -41,7 +41,10 @@ def current_messages(docs: DataFrame, extra=("load_id", "load_seq"), columns=Non
     if "id" not in cols:
         cols = ["id"] + cols
     scan = cols + (["load_seq"] if "load_seq" not in cols else [])
-    return latest_by_key(docs.select(*scan), "id", "load_seq", columns=cols).select(*cols)
+    # Ids are never NULL in the store; saying so up front keeps the plan the
+    # same on both sides of a self-join, so Spark reuses one shuffle for both.
+    keyed = docs.select(*scan).where(F.col("id").isNotNull())
+    return latest_by_key(keyed, "id", "load_seq", columns=cols).select(*cols)
 
 
 def message_texts(messages: DataFrame) -> DataFrame:
