@@ -79,46 +79,72 @@ def split_single_successor(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return single, other
 
 
-def jump_tables(single: DataFrame, max_steps: int) -> list[DataFrame]:
-    """[J_0, J_1, ...]: J_k maps a url to its 2^k-th successor along single-successor edges.
-
-    J_{k+1} = J_k composed with itself (one self-join per level). Built until
-    2^k reaches ``max_steps`` (the longest possible simple path) or the table
-    empties; cycles keep their tables non-empty, the bound ends them.
+class JumpTables:
+    """Lazily built tables J_k mapping a url to its 2^k-th successor.
+
+    J_0 is the single-successor edge table; J_{k+1} = J_k composed with
+    itself (one self-join). A level is built only when a walk needs it, and
+    building stops for good once a table is empty (no chain is that long)
+    or 2^k exceeds ``max_steps`` (the longest possible simple path; cycles
+    keep their tables non-empty and are ended by this bound).
     """
-    tables = [cut_lineage(single.select("src", "dst"))]
-    step = 1
-    while step * 2 <= max_steps:
-        a = tables[-1].alias("a")
-        b = tables[-1].alias("b")
-        nxt = cut_lineage(
-            a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-        )
-        if nxt.limit(1).count() == 0:
-            break
-        tables.append(nxt)
-        step *= 2
-    return tables
 
-
-def chain_walk(tables: list[DataFrame], starts: DataFrame, group: list[str]) -> DataFrame:
+    def __init__(self, single: DataFrame, max_steps: int):
+        self.tables = [cut_lineage(single.select("src", "dst"))]
+        self.max_steps = max(max_steps, 1)
+        self.empty = self.tables[0].limit(1).count() == 0
+        self.ended = self.empty
+
+    def get(self, k: int):
+        if self.empty:
+            return None
+        while len(self.tables) <= k:
+            if self.ended or (1 << len(self.tables)) > self.max_steps:
+                self.ended = True
+                return None
+            a = self.tables[-1].alias("a")
+            b = self.tables[-1].alias("b")
+            nxt = cut_lineage(
+                a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+            )
+            if nxt.limit(1).count() == 0:
+                self.ended = True
+                return None
+            self.tables.append(nxt)
+        return self.tables[k]
+
+
+def chain_walk(tables: JumpTables, starts: DataFrame, group: list[str], one_start_per_group: bool = False) -> DataFrame:
     """Least ``position`` per (group, url) reachable from ``starts`` along the jump tables.
 
     ``starts`` holds group columns, url and a starting position. Level k
-    moves every known url 2^k steps ahead; after all levels every url within
-    the tables' reach of a start is known with its least position.
+    moves every known url 2^k steps ahead, so after level k every url within
+    2^(k+1) - 1 steps of a start is known with its least position. With one
+    start per group the walk also ends at the first level that finds no new
+    url: the start's path has then ended or closed a cycle.
     """
     keys = group + ["url"]
     known = cut_lineage(starts.groupBy(*keys).agg(F.min("position").alias("position")))
-    for k, table in enumerate(tables):
+    size = known.count() if one_start_per_group else None
+    k = 0
+    while True:
+        table = tables.get(k)
+        if table is None:
+            return known
         j = table.alias("j")
         ahead = known.alias("k").join(j, F.col("k.url") == F.col("j.src")).select(
             *[F.col(f"k.{g}").alias(g) for g in group], F.col("j.dst").alias("url"), (F.col("k.position") + (1 << k)).alias("position")
         )
         known = known.unionByName(ahead).groupBy(*keys).agg(F.min("position").alias("position"))
-        if k % 4 == 3:
+        if one_start_per_group:
+            known = cut_lineage(known)
+            now = known.count()
+            if now == size:
+                return known
+            size = now
+        elif k % 4 == 3:
             known = cut_lineage(known)
-    return cut_lineage(known)
+        k += 1
 
 
 def _node_count(edges: DataFrame) -> int:
@@ -133,10 +159,11 @@ def chain_positions(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Exact for any graph: single-successor edges are walked by pointer
     doubling, the others by relaxation rounds (see ``shortest_hops``).
     """
-    return shortest_hops(edges, seeds.select("seed", F.col("seed").alias("url")), group=["seed"])
+    starts = seeds.select("seed", F.col("seed").alias("url")).distinct()
+    return shortest_hops(edges, starts, group=["seed"], one_start_per_group=True)
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame, group: list[str]) -> DataFrame:
+def shortest_hops(edges: DataFrame, starts: DataFrame, group: list[str], one_start_per_group: bool = False) -> DataFrame:
     """Least number of edges from the starts of each group to every reachable url.
 
     Edges out of urls with one successor form chains, walked in log-depth by
@@ -149,9 +176,9 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, group: list[str]) -> Data
     edges = cut_lineage(edges.select("src", "dst").distinct())
     single, other = split_single_successor(edges)
     other = cut_lineage(other)
-    tables = jump_tables(single, max(_node_count(edges), 1))
+    tables = JumpTables(single, _node_count(edges))
     keys = group + ["url"]
-    dist = chain_walk(tables, starts.select(*keys, F.lit(0).alias("position")), group)
+    dist = chain_walk(tables, starts.select(*keys, F.lit(0).alias("position")), group, one_start_per_group=one_start_per_group)
     frontier = dist
     while True:
         f = frontier.alias("f")
@@ -169,6 +196,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, group: list[str]) -> Data
         if improved.limit(1).count() == 0:
             return dist
         walked = chain_walk(tables, improved, group)
+        walked = walked.select(*keys, "position")
         merged = cut_lineage(dist.unionByName(walked).groupBy(*keys).agg(F.min("position").alias("position")))
         before = dist.select(*keys, F.col("position").alias("old"))
         frontier = cut_lineage(
