@@ -3,12 +3,15 @@
 Captured pages are parsed with the standard library's ``html.parser`` into
 a light element tree that remembers where each element's inner markup lies
 in the source, so that extracted content is the captured markup itself.
-The class selectors the page extractors need (descendant, class, id, tag)
-are plain tree walks. No DOM library is required on the executors.
+Elements are indexed by class, tag and id in document order while parsing,
+so the selectors the page extractors need (descendant, class, id, tag) are
+binary searches over contiguous position ranges. No DOM library is required
+on the executors.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from html import unescape
 from html.parser import HTMLParser
 
@@ -25,11 +28,16 @@ CLOSES_P = frozenset(
 
 
 class Node:
-    """One element: tag, attributes, children (nodes and text) and source span."""
+    """One element: tag, attributes, children (nodes and text) and source span.
 
-    __slots__ = ("tag", "attrs", "children", "parent", "inner_start", "inner_end", "classes")
+    ``idx`` is the element's position in document order and ``last`` the
+    position of its last descendant, so the descendants of a node are
+    exactly the elements with ``idx < position <= last``.
+    """
+
+    __slots__ = ("tag", "attrs", "children", "parent", "inner_start", "inner_end", "classes", "idx", "last", "doc")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None", inner_start: int):
+    def __init__(self, tag: str, attrs: dict, parent: "Node | None", inner_start: int, idx: int = 0, doc=None):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
@@ -38,6 +46,9 @@ class Node:
         self.inner_end = inner_start
         cls = attrs.get("class")
         self.classes = frozenset(cls.split()) if cls else frozenset()
+        self.idx = idx
+        self.last = idx
+        self.doc = doc
 
     def has_class(self, name: str) -> bool:
         return name in self.classes
@@ -53,11 +64,29 @@ class Node:
             yield node
             stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
 
+    def _candidates(self, tag, cls, id_) -> list:
+        """Descendants in document order from the narrowest index that applies."""
+        doc = self.doc
+        if doc is None:
+            return list(self.iter())
+        if id_ is not None:
+            pool = doc.by_id.get(id_)
+        elif cls is not None:
+            pool = doc.by_class.get(cls)
+        elif tag is not None:
+            pool = doc.by_tag.get(tag)
+        else:
+            return list(self.iter())
+        if pool is None:
+            return []
+        nodes, keys = pool
+        return nodes[bisect_right(keys, self.idx) : bisect_right(keys, self.last)]
+
     def find_all(self, tag: str | None = None, cls: str | None = None, id_: str | None = None) -> list:
-        return [n for n in self.iter() if _matches(n, tag, cls, id_)]
+        return [n for n in self._candidates(tag, cls, id_) if _matches(n, tag, cls, id_)]
 
     def find(self, tag: str | None = None, cls: str | None = None, id_: str | None = None):
-        for n in self.iter():
+        for n in self._candidates(tag, cls, id_):
             if _matches(n, tag, cls, id_):
                 return n
         return None
@@ -77,12 +106,7 @@ class Node:
         return source[self.inner_start : self.inner_end]
 
     def has_ancestor(self, node: "Node") -> bool:
-        p = self.parent
-        while p is not None:
-            if p is node:
-                return True
-            p = p.parent
-        return False
+        return node.idx < self.idx <= node.last
 
 
 def _matches(node: Node, tag, cls, id_) -> bool:
@@ -95,6 +119,15 @@ def _matches(node: Node, tag, cls, id_) -> bool:
     return True
 
 
+def _index(table: dict, name: str, node: Node) -> None:
+    """Append ``node`` to the (nodes, positions) lists kept for ``name``."""
+    entry = table.get(name)
+    if entry is None:
+        entry = table[name] = ([], [])
+    entry[0].append(node)
+    entry[1].append(node.idx)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
@@ -105,9 +138,26 @@ class _TreeBuilder(HTMLParser):
         while i >= 0:
             self.line_starts.append(i + 1)
             i = find("\n", i + 1)
-        self.root = Node("#document", {}, None, 0)
+        self.by_class: dict = {}
+        self.by_tag: dict = {}
+        self.by_id: dict = {}
+        self.count = 0
+        self.root = Node("#document", {}, None, 0, 0, self)
         self.stack = [self.root]
 
+    def _new(self, tag, attrs, start, raw) -> Node:
+        parent = self.stack[-1]
+        self.count += 1
+        node = Node(tag, {k: ("" if v is None else v) for k, v in reversed(attrs)}, parent, start + len(raw), self.count, self)
+        parent.children.append(node)
+        _index(self.by_tag, tag, node)
+        for c in node.classes:
+            _index(self.by_class, c, node)
+        ident = node.attrs.get("id")
+        if ident is not None:
+            _index(self.by_id, ident, node)
+        return node
+
     def _offset(self) -> int:
         line, col = self.getpos()
         return self.line_starts[line - 1] + col
@@ -117,22 +167,19 @@ class _TreeBuilder(HTMLParser):
         raw = self.get_starttag_text() or ""
         if tag in CLOSES_P and self.stack[-1].tag == "p":
             self._close_top(start)
-        parent = self.stack[-1]
-        node = Node(tag, {k: ("" if v is None else v) for k, v in reversed(attrs)}, parent, start + len(raw))
-        parent.children.append(node)
+        node = self._new(tag, attrs, start, raw)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
         start = self._offset()
         raw = self.get_starttag_text() or ""
-        parent = self.stack[-1]
-        node = Node(tag, {k: ("" if v is None else v) for k, v in reversed(attrs)}, parent, start + len(raw))
-        parent.children.append(node)
+        self._new(tag, attrs, start, raw)
 
     def _close_top(self, at: int):
         node = self.stack.pop()
         node.inner_end = at
+        node.last = self.count
 
     def handle_endtag(self, tag):
         at = self._offset()
@@ -150,6 +197,8 @@ class _TreeBuilder(HTMLParser):
         end = len(self.source)
         while len(self.stack) > 1:
             self._close_top(end)
+        self.root.last = self.count
+        self.root.inner_end = end
         return self.root
 
 

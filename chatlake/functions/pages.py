@@ -29,9 +29,7 @@ def _links_under(scope: Node, outer_cls: str, inner_cls: str | None = None) -> l
         holders = outer.find_all(cls=inner_cls) if inner_cls else [outer]
         for holder in holders:
             found.extend(holder.find_all(tag="a"))
-    found = _unique(found)
-    order = {id(n): i for i, n in enumerate(scope.iter())}
-    return sorted(found, key=lambda n: order[id(n)])
+    return sorted(_unique(found), key=lambda n: n.idx)
 
 
 def _closest(node: Node, cls: str):
@@ -272,11 +270,11 @@ def parse_profile(body: str) -> dict | None:
     }
 
 
-def parse_room_info(body: str) -> dict | None:
-    """A room row from a room info page; None when the page has no h1."""
+def parse_room_info(body: str, require_heading: bool = True) -> dict | None:
+    """A room row from a room info page; None when the page has no h1 and one is required."""
     root = parse(body)
     h1 = root.find(tag="h1")
-    if h1 is None:
+    if h1 is None and require_heading:
         return None
     card = root.find(cls="roomcard-xxl")
     description = parent_site = None
@@ -298,7 +296,7 @@ def parse_room_info(body: str) -> dict | None:
                 owner_ids.append(uid)
                 owner_names.append(name)
     return {
-        "name": h1.text(),
+        "name": h1.text() if h1 is not None else None,
         "description": description,
         "message_count": _count_in(root, "room-message-count-xxl"),
         "user_count": _count_in(root, "room-user-count-xxl"),

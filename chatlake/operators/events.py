@@ -63,8 +63,13 @@ def frame_entries(frames: DataFrame) -> DataFrame:
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row per seq (a repeated seq is a copy of the same frame)."""
-    return frames.dropDuplicates(["seq"])
+    """One row per seq: a repeated seq is an identical copy of the same frame.
+
+    Dropping whole-row duplicates groups on the row itself, which plans as a
+    hash aggregate with map-side combining (keeping one column's first value
+    per seq would need a sort-based aggregate instead).
+    """
+    return frames.dropDuplicates()
 
 
 def explode_activity(frames: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -73,7 +78,7 @@ def explode_activity(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: seq, pos (index in ``e`` from 0, counting skipped entries),
     event_id (integer id or NULL) and raw (the element as JSON text).
     """
-    source = distinct_frames(frames) if dedupe else frames
+    source = distinct_frames(frames.select("seq", "room_id", "payload")) if dedupe else frames
     entries = frame_entries(source.select("seq", "room_id", "payload"))
     exploded = entries.select("seq", F.posexplode("entry.e").alias("pos", "raw"))
     objects = exploded.where(F.size(F.json_object_keys("raw")) > 0)

@@ -338,19 +338,22 @@ def extract_users(pages: DataFrame, site: str = SITE) -> DataFrame:
     return spread(profiles).mapInArrow(_arrow_mapper(_profile_row, PARSED_PROFILE), PARSED_PROFILE)
 
 
-def _room_row(row: dict):
-    parsed = page_rules.parse_room_info(row["body"])
-    if parsed is None:
-        return None
-    return {**parsed, "seq": row["seq"], "room_id": row["entity_id"]}
+def _room_row(require_heading: bool):
+    def parse_row(row: dict):
+        parsed = page_rules.parse_room_info(row["body"], require_heading)
+        if parsed is None:
+            return None
+        return {**parsed, "seq": row["seq"], "room_id": row["entity_id"]}
+
+    return parse_row
 
 
-def extract_rooms(pages: DataFrame, site: str = SITE) -> DataFrame:
-    """One room row per room info capture that has an h1."""
+def extract_rooms(pages: DataFrame, site: str = SITE, require_heading: bool = True) -> DataFrame:
+    """One room row per room info capture (by default only captures that have an h1)."""
     rooms = pages.where(_path_matches(r"^/rooms/info/[0-9]+$", site) & _has_body()).select(
         "seq", "entity_id", "body"
     )
-    return spread(rooms).mapInArrow(_arrow_mapper(_room_row, PARSED_ROOM), PARSED_ROOM)
+    return spread(rooms).mapInArrow(_arrow_mapper(_room_row(require_heading), PARSED_ROOM), PARSED_ROOM)
 
 
 # ------------------------------------------------------ room member lists (JVM)

@@ -73,7 +73,9 @@ def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.room_directory(extract.extract_rooms(tables.page_captures(spark, tables_dir)))
+    """Per room, its newest non-empty info capture (a capture without h1 gives a NULL name)."""
+    rooms = extract.extract_rooms(tables.page_captures(spark, tables_dir), require_heading=False)
+    return enrich.room_directory(rooms)
 
 
 def user_directory_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
