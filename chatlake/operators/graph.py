@@ -89,25 +89,36 @@ class JumpTables:
     keep their tables non-empty and are ended by this bound).
     """
 
-    def __init__(self, single: DataFrame, max_steps: int):
+    def __init__(self, single: DataFrame, max_steps):
         self.tables = [cut_lineage(single.select("src", "dst"))]
-        self.max_steps = max(max_steps, 1)
+        self._max_steps = max_steps
         self.empty = self.tables[0].limit(1).count() == 0
         self.ended = self.empty
 
-    def get(self, k: int):
+    @property
+    def max_steps(self) -> int:
+        """The step bound, computed on first use (only walks that need it pay for it)."""
+        if callable(self._max_steps):
+            self._max_steps = self._max_steps()
+        return max(self._max_steps, 1)
+
+    def get(self, k: int, bounded: bool = True):
+        """J_k, or None when it is empty or (with ``bounded``) beyond the step bound.
+
+        Walks with one start per group end by themselves (no new url), so
+        they pass ``bounded=False`` and skip the emptiness count per level.
+        """
         if self.empty:
             return None
         while len(self.tables) <= k:
-            if self.ended or (1 << len(self.tables)) > self.max_steps:
-                self.ended = True
+            if self.ended or (bounded and (1 << len(self.tables)) > self.max_steps):
                 return None
             a = self.tables[-1].alias("a")
             b = self.tables[-1].alias("b")
             nxt = cut_lineage(
                 a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
             )
-            if nxt.limit(1).count() == 0:
+            if bounded and nxt.limit(1).count() == 0:
                 self.ended = True
                 return None
             self.tables.append(nxt)
@@ -128,7 +139,7 @@ def chain_walk(tables: JumpTables, starts: DataFrame, group: list[str], one_star
     size = known.count() if one_start_per_group else None
     k = 0
     while True:
-        table = tables.get(k)
+        table = tables.get(k, bounded=not one_start_per_group)
         if table is None:
             return known
         j = table.alias("j")
@@ -176,7 +187,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, group: list[str], one_sta
     edges = cut_lineage(edges.select("src", "dst").distinct())
     single, other = split_single_successor(edges)
     other = cut_lineage(other)
-    tables = JumpTables(single, _node_count(edges))
+    tables = JumpTables(single, lambda: _node_count(edges))
     keys = group + ["url"]
     dist = chain_walk(tables, starts.select(*keys, F.lit(0).alias("position")), group, one_start_per_group=one_start_per_group)
     frontier = dist
