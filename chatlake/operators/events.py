@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake import schemas
+from chatlake.operators.partitioning import spread
 
 # Event type ids and their names.
 EVENT_TYPE_NAMES = {
@@ -78,7 +79,7 @@ def explode_activity(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: seq, pos (index in ``e`` from 0, counting skipped entries),
     event_id (integer id or NULL) and raw (the element as JSON text).
     """
-    source = distinct_frames(frames.select("seq", "room_id", "payload")) if dedupe else frames
+    source = distinct_frames(frames.select("seq", "room_id", "payload")) if dedupe else spread(frames)
     entries = frame_entries(source.select("seq", "room_id", "payload"))
     exploded = entries.select("seq", F.posexplode("entry.e").alias("pos", "raw"))
     objects = exploded.where(F.size(F.json_object_keys("raw")) > 0)
@@ -243,7 +244,7 @@ def room_cursors(frames: DataFrame) -> DataFrame:
 
     Not the largest ``t``: a frame received later with a smaller cursor wins.
     """
-    entries = frame_entries(frames.select("seq", "room_id", "payload"))
+    entries = frame_entries(spread(frames.select("seq", "room_id", "payload")))
     t = F.col("entry.t")
     return entries.groupBy("room_id").agg(F.max_by(t, F.when(t.isNotNull(), F.col("seq"))).alias("cursor"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlake.functions import pages as page_rules
+from chatlake.operators.partitioning import spread
 from chatlake.operators.store import latest_by_key
 from chatlake.sources.tables import SITE, url_path
 
@@ -156,19 +157,6 @@ def _arrow_mapper(parse_row, out_schema: T.StructType):
     return run
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's default parallelism before Python parsing.
-
-    A page archive packed into few large row groups scans as few partitions,
-    which would leave the parse on a handful of cores. Large inputs already
-    scan as many partitions and are left as they are (no extra shuffle).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def _has_body():
     return F.col("body").isNotNull() & (F.length("body") > 0)
 
