@@ -222,3 +222,24 @@ def multi_source_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(url, hops): least number of edges from any seed url to each reachable url."""
     starts = seeds.select(F.col("seed").alias("url")).distinct()
     return shortest_hops(edges, starts, group=[]).select("url", F.col("position").alias("hops"))
+
+
+def thread_stats(messages: DataFrame, threads: DataFrame) -> DataFrame:
+    """Per reply thread: message count, deepest reply, distinct participants, first and last id.
+
+    ``threads`` is the output of ``reply_threads``; messages whose path runs
+    into a cycle (NULL root) belong to no thread. Participants are distinct
+    owner ids; counting them is a two-level aggregate ((root, owner) first),
+    so a thread with one very busy poster never gathers its rows in one task.
+    """
+    joined = threads.where(F.col("root_id").isNotNull()).join(messages.select("id", "owner_user_id"), "id")
+    per_owner = joined.groupBy("root_id", "owner_user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("depth").alias("depth"), F.min("id").alias("first"), F.max("id").alias("last")
+    )
+    return per_owner.groupBy("root_id").agg(
+        F.sum("n").cast("bigint").alias("messages"),
+        F.max("depth").cast("int").alias("max_depth"),
+        F.count("owner_user_id").cast("bigint").alias("participants"),
+        F.min("first").alias("first_message_id"),
+        F.max("last").alias("last_message_id"),
+    )

@@ -124,3 +124,11 @@ def resolve_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chatlake.operators import enrich
 
     return enrich.resolve_members(current(spark, tables_dir, ["pinner_user_ids", "pinner_user_names"]))
+
+
+def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, depth and participants of every reply thread among current messages."""
+    from chatlake.operators import graph
+
+    messages = current(spark, tables_dir, ["owner_user_id", "parent_message_id"])
+    return graph.thread_stats(messages, graph.reply_threads(messages))

@@ -79,3 +79,24 @@ def test_multi_source_hops_with_pager_cliques(spark):
     for (seed, url), d in bfs(edges, ["r/0", "r/6/1"]).items():
         want[url] = min(d, want.get(url, d))
     assert got == want
+
+
+def test_thread_stats_match_python(spark, sf_medium):
+    from chatlake.operators import store
+    from chatlake.sources import tables
+
+    messages = store.current_messages(tables.message_docs(spark, sf_medium), columns=["owner_user_id", "parent_message_id"])
+    rows = {r.id: (r.owner_user_id, r.parent_message_id) for r in messages.collect()}
+    threads = brute_threads({i: p for i, (_, p) in rows.items()})
+    want = {}
+    for i, (root, depth) in threads.items():
+        if root is None:
+            continue
+        n, d, owners, lo, hi = want.get(root, (0, 0, set(), i, i))
+        want[root] = (n + 1, max(d, depth), owners | {rows[i][0]}, min(lo, i), max(hi, i))
+    want = {k: (n, d, len(o), lo, hi) for k, (n, d, o, lo, hi) in want.items()}
+    got = {
+        r.root_id: (r.messages, r.max_depth, r.participants, r.first_message_id, r.last_message_id)
+        for r in graph.thread_stats(messages, graph.reply_threads(messages)).collect()
+    }
+    assert got == want
