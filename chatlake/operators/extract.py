@@ -64,8 +64,6 @@ PARSED_TRANSCRIPT = T.StructType(
     ]
 )
 
-USER_REF = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("user_name", T.StringType())])
-
 PARSED_HISTORY = T.StructType(
     [
         T.StructField("seq", T.LongType()),

@@ -64,12 +64,6 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     ).withColumnRenamed("root", "root_id")
 
 
-def _is_functional(edges: DataFrame) -> bool:
-    """True when no source has more than one distinct destination."""
-    multi = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return multi.limit(1).count() == 0
-
-
 def split_single_successor(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(edges of sources with exactly one successor, all other edges)."""
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))

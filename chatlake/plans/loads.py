@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatlake import schemas
 from chatlake.operators import content, extract, stats, store
@@ -29,10 +30,7 @@ def write_message_store(docs: DataFrame, path: str) -> None:
 
 def read_message_store(spark: SparkSession, path: str) -> DataFrame:
     """The store: per id, the document with the largest load_seq."""
-    schema = schemas.MESSAGE_DOCS
-    fields = [f for f in schema.fields if f.name in STORE_COLUMNS]
-    from pyspark.sql import types as T
-
+    fields = [f for f in schemas.MESSAGE_DOCS.fields if f.name in STORE_COLUMNS]
     return sinks.read_keyed(spark, path, key="id", schema=T.StructType(fields), order="load_seq").select(*STORE_COLUMNS)
 
 
@@ -146,10 +144,7 @@ def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = tables.read_table(spark, tables.table_path(tables_dir, "page_captures"), schemas.PAGE_CAPTURES)
     out = storage.fresh_dir(spark, "backfill")
     paths = backfill(pages, out)
-    schema = extract.MESSAGE_ROW
-    from pyspark.sql import types as T
-
-    fields = [f for f in schema.fields if f.name in BACKFILL_COLUMNS] + [
+    fields = [f for f in extract.MESSAGE_ROW.fields if f.name in BACKFILL_COLUMNS] + [
         T.StructField("seq", T.LongType()),
         T.StructField("pos", T.IntegerType()),
     ]

@@ -105,10 +105,3 @@ LEADERBOARD = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
-
-USER_LINK = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("user_name", T.StringType()),
-    ]
-)

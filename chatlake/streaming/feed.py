@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake import schemas
-from chatlake.operators import events, stats
+from chatlake.operators import events, extract, stats
 from chatlake.sources import sinks
 
 # Default trigger of a long-running feed job (the feed is polled every few seconds).
@@ -128,11 +129,16 @@ def start_ingest_posts(
     return _start(read_frames(spark, frames_path), handle, checkpoint, _trigger(available_now), None)
 
 
+POSTED_TABLE = T.StructType(
+    [f for f in extract.MESSAGE_ROW.fields if f.name in POSTED_COLUMNS]
+    + [T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType())]
+)
+
+
 def read_posted(spark: SparkSession, out: str) -> DataFrame:
     """Per message id, the posted document from the largest (seq, pos) across all batches."""
-    probe = spark.read.parquet(out)
-    schema = probe.drop(sinks.BATCH_COLUMN).schema
-    return sinks.read_keyed(spark, out, key="id", schema=schema, order=["seq", "pos"])
+    rows = sinks.read_keyed(spark, out, key="id", schema=POSTED_TABLE, order=["seq", "pos"])
+    return rows.select(*POSTED_COLUMNS, "seq", "pos")
 
 
 def store_after_ingest(current: DataFrame, posted: DataFrame) -> DataFrame:
