@@ -14,14 +14,17 @@ def _latest_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit count, flag and first editor of each message from its newest history page."""
     return enrich.edit_summary(_latest_histories(spark, tables_dir))
 
 
 def pin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pin flag, count and pinners of each message from its newest history page."""
     return enrich.pin_summary(_latest_histories(spark, tables_dir))
 
 
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current messages completed field by field from their newest history page."""
     return enrich.merge_history(current(spark, tables_dir), _latest_histories(spark, tables_dir))
 
 
@@ -54,6 +57,7 @@ def history_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_from_transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored messages updated field by field from their newest transcript capture."""
     parsed = extract.parse_transcript_pages(tables.page_captures(spark, tables_dir))
     messages = extract.extract_messages(parsed)
     fresh = extract.latest_by_key(messages, "id", ["seq", "pos"]).drop("url", "seq", "pos")
@@ -61,6 +65,7 @@ def refresh_from_transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user, each attribute from the observation that supplied it last."""
     profiles = extract.extract_users(tables.page_captures(spark, tables_dir))
     docs = tables.message_docs(spark, tables_dir).select(
         "load_seq", "loaded_at", "owner_user_id", "owner_user_name", "editor_user_id", "editor_user_name"
@@ -95,5 +100,6 @@ def room_directory_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_users_and_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed message state with owner profile and room attributes."""
     state = events.message_state(tables.activity_frames(spark, tables_dir))
     return enrich.with_users_and_rooms(state, _users(spark, tables_dir), _rooms(spark, tables_dir))

@@ -22,18 +22,22 @@ def _run(start, spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def read_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed frames into a table keyed by seq, skipping unusable frames."""
     return feed.read_activity_table(spark, _run(feed.start_read_activity, spark, tables_dir, "activity"))
 
 
 def live_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and store each posted message by id; returns the store afterwards."""
     posted = feed.read_posted(spark, _run(feed.start_ingest_posts, spark, tables_dir, "posted"))
     current = store.current_messages(tables.message_docs(spark, tables_dir))
     return feed.store_after_ingest(current, posted)
 
 
 def live_state_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep every message's folded state up to date."""
     return feed.read_state(spark, _run(feed.start_state_refresh, spark, tables_dir, "message_state"))
 
 
 def live_top_posters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep a running top 25 of posters."""
     return feed.read_live_board(spark, _run(feed.start_live_posters, spark, tables_dir, "live_posters"))

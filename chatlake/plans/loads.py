@@ -54,6 +54,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the captured pages to a page archive keyed by seq and read it back."""
     path = storage.fresh_dir(spark, "page_archive")
     write_page_archive_batch(tables.page_captures(spark, tables_dir), path, batch_id=0)
     return read_archive(spark, path)
