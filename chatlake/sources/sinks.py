@@ -96,3 +96,16 @@ def replace_partition(df: DataFrame, path: str, partition_column: str) -> None:
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def compact_keyed(spark: SparkSession, path: str, out: str, key, schema: T.StructType, order=None) -> None:
+    """Write the current view of the keyed table at ``path`` as one batch into ``out``.
+
+    The batch keeps the largest batch id of ``path``, so batches written to
+    ``out`` afterwards (with larger ids) still win. Nothing under ``path`` is
+    removed; the caller switches readers and writers to ``out`` and retires
+    the old folder by its own policy.
+    """
+    current = read_keyed(spark, path, key, schema, order)
+    top = spark.read.parquet(path).agg(F.max(BATCH_COLUMN).alias("b")).collect()[0]["b"]
+    upsert_keyed(current, out, key, batch_id=0 if top is None else top)

@@ -200,3 +200,22 @@ def read_live_board(spark: SparkSession, out: str, k: int = stats.DEFAULT_BOARD_
     rows = spark.read.parquet(out)
     latest = rows.groupBy("message_id").agg(F.max_by("author", "post_order").alias("owner_user_name"))
     return stats.top_posters(latest, k)
+
+
+def compact_state(spark: SparkSession, out: str, compacted: str) -> None:
+    """Fold every batch partition of a state table into one partition under ``compacted``.
+
+    The merged state keeps the largest epoch id, so the stream can continue
+    writing later epochs into ``compacted``; reads then fold one partition
+    plus the batches written since, instead of the whole history.
+    """
+    partials = spark.read.parquet(out)
+    top = partials.agg(F.max(sinks.BATCH_COLUMN).alias("b")).collect()[0]["b"]
+    merged = events.merge_message_state(partials.drop(sinks.BATCH_COLUMN))
+    (
+        merged.withColumn(sinks.BATCH_COLUMN, F.lit(0 if top is None else top).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(sinks.BATCH_COLUMN)
+        .parquet(compacted)
+    )

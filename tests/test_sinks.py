@@ -46,3 +46,19 @@ def test_page_archive_replay_adds_nothing(spark, sf_small):
     back = loads.read_archive(spark, path)
     assert back.count() == pages.count()
     assert _rows(back) == _rows(pages.select(*loads.ARCHIVE_COLUMNS))
+
+
+def test_compaction_keeps_the_current_view(spark, odd_dir):
+    docs = tables.message_docs(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="compact-test-")
+    loads.write_message_store(docs, f"{root}/store")
+    before = _rows(loads.read_message_store(spark, f"{root}/store"))
+    from pyspark.sql import types as T
+
+    from chatlake import schemas
+    from chatlake.sources import sinks
+
+    schema = T.StructType([f for f in schemas.MESSAGE_DOCS.fields if f.name in loads.STORE_COLUMNS])
+    sinks.compact_keyed(spark, f"{root}/store", f"{root}/compacted", key="id", schema=schema, order="load_seq")
+    assert _rows(loads.read_message_store(spark, f"{root}/compacted")) == before
+    assert len({r.batch_id for r in spark.read.parquet(f"{root}/compacted").select("batch_id").distinct().collect()}) == 1

@@ -63,3 +63,12 @@ def test_read_activity_skips_unusable_frames(spark):
     spark.createDataFrame(rows, "seq bigint, room_id bigint, received_at timestamp, payload string").write.parquet(f"{work}/in")
     feed.start_read_activity(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt").awaitTermination()
     assert sorted(r.seq for r in feed.read_activity_table(spark, f"{work}/out").collect()) == [1, 5]
+
+
+def test_compacted_state_equals_full_fold(spark, sf_small):
+    frames = tables.activity_frames(spark, sf_small)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    _land(frames, f"{work}/landing", 3)
+    feed.start_state_refresh(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt").awaitTermination()
+    feed.compact_state(spark, f"{work}/state", f"{work}/compacted")
+    assert _rows(feed.read_state(spark, f"{work}/compacted")) == _rows(feed.read_state(spark, f"{work}/state"))
