@@ -52,32 +52,24 @@ def resolve_members(df: DataFrame, ids: str = "pinner_user_ids", names: str = "p
     return exploded.select(key, F.col("pos").cast("int").alias("pos"), "u.user_id", "u.user_name")
 
 
-def edit_summary(histories: DataFrame) -> DataFrame:
-    """Edit count, flag and first editor from each message's history revisions.
-
-    Array functions only (no shuffle): revisions labelled exactly 'edited:'
-    are counted and the first one names the editor.
-    """
+def _edit_columns() -> list:
     edits = F.filter("revisions", lambda r: r["label"] == F.lit("edited:"))
     first = F.try_element_at(edits, F.lit(1))
-    return histories.select(
-        "id",
+    return [
         (F.size(edits) > 0).alias("edited"),
         F.size(edits).cast("int").alias("edits"),
         first["user_id"].alias("editor_user_id"),
         first["user_name"].alias("editor_user_name"),
-    )
+    ]
 
 
-def pin_summary(histories: DataFrame) -> DataFrame:
-    """Pin flag, count and pinners: the leading run of pin paragraphs when marked pinned."""
+def _pin_columns() -> list:
     first_other = F.array_position(F.transform("paragraphs", lambda p: p["is_pin"]), F.lit(False))
     run_length = F.when(first_other == 0, F.size("paragraphs")).otherwise(first_other - 1)
     run = F.slice("paragraphs", 1, F.greatest(run_length, F.lit(0)).cast("int"))
     marked = F.col("pin_marker")
     pins = F.when(marked, F.size(run)).otherwise(F.lit(0)).cast("int")
-    return histories.select(
-        "id",
+    return [
         (pins > 0).alias("pinned"),
         pins.alias("pins"),
         F.when(marked, F.transform(run, lambda p: p["user_id"])).otherwise(F.array().cast("array<bigint>")).alias(
@@ -86,15 +78,27 @@ def pin_summary(histories: DataFrame) -> DataFrame:
         F.when(marked, F.transform(run, lambda p: p["user_name"])).otherwise(F.array().cast("array<string>")).alias(
             "pinner_user_names"
         ),
-    )
+    ]
+
+
+def edit_summary(histories: DataFrame) -> DataFrame:
+    """Edit count, flag and first editor from each message's history revisions.
+
+    Array functions only (no shuffle): revisions labelled exactly 'edited:'
+    are counted and the first one names the editor.
+    """
+    return histories.select("id", *_edit_columns())
+
+
+def pin_summary(histories: DataFrame) -> DataFrame:
+    """Pin flag, count and pinners: the leading run of pin paragraphs when marked pinned."""
+    return histories.select("id", *_pin_columns())
 
 
 def history_details(latest: DataFrame) -> DataFrame:
-    """Per message id: the history's own fields plus its edit and pin summaries."""
-    edits = edit_summary(latest)
-    pins = pin_summary(latest)
-    base = latest.select("id", "content", "content_source", "owner_user_id", "room_id", "stars", "starred")
-    return base.join(edits, "id").join(pins, "id")
+    """Per message id: the history's own fields plus its edit and pin summaries (one projection)."""
+    own = ["id", "content", "content_source", "owner_user_id", "room_id", "stars", "starred"]
+    return latest.select(*own, *_edit_columns(), *_pin_columns())
 
 
 def merge_history(messages: DataFrame, latest_histories: DataFrame) -> DataFrame:
