@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatlake.operators import events
@@ -13,7 +14,7 @@ from chatlake.streaming import feed
 
 def _land(df, folder, parts):
     """Write ``df`` as ``parts`` files into ``folder``, later seqs in later files."""
-    ordered = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("seq")))
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("seq")))
     for i in range(1, parts + 1):
         ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
 
