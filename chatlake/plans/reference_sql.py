@@ -2,8 +2,11 @@
 
 Each file in ``sql/`` is named for the query it computes and runs over the
 input tables registered as views under their own names. ``{current}`` is
-replaced by the current-version selection of the message store. These are
-test oracles for the Spark jobs, not part of any job.
+replaced by the current-version selection of the message store and
+``{feed_events}`` by the typed events of the feed's frames (both fragments
+live in ``sql/`` too). A streaming job whose result equals a batch query
+over the whole table shares that query's SQL. These are test oracles for
+the Spark jobs, not part of any job.
 """
 
 from __future__ import annotations
@@ -13,11 +16,23 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+FRAGMENTS = ("current_messages", "feed_events")
+
+# Streaming jobs stated over the whole feed table, and the batch query they equal.
+SAME_AS = {"live_state_refresh": "message_state"}
+
+
+def _fragment(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text().split("\n", 1)[1].strip()
+
+
 def reference_sql() -> dict[str, str]:
-    current = (SQL_DIR / "current_messages.sql").read_text().split("\n", 1)[1].strip()
+    current, feed_events = _fragment("current_messages"), _fragment("feed_events")
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.stem == "current_messages":
+        if path.stem in FRAGMENTS:
             continue
-        out[path.stem] = path.read_text().replace("{current}", current)
+        out[path.stem] = path.read_text().replace("{current}", current).replace("{feed_events}", feed_events)
+    for name, same in SAME_AS.items():
+        out[name] = out[same]
     return out
