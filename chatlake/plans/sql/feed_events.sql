@@ -13,6 +13,11 @@ elements AS (
 ),
 typed AS (
   SELECT seq, pos,
+    CASE WHEN json_type(ev, '$.id') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.id')::BIGINT END AS id,
+    CASE WHEN json_type(ev, '$.message_edits') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.message_edits')::INT END AS raw_edits,
+    CASE WHEN json_type(ev, '$.message_stars') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.message_stars')::INT END AS raw_stars,
+    CASE WHEN json_type(ev, '$.message_owner_stars') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.message_owner_stars')::INT END AS raw_owner_stars,
+    CASE WHEN json_type(ev, '$.show_parent') = 'BOOLEAN' THEN (ev ->> '$.show_parent')::BOOLEAN END AS show_parent,
     CASE WHEN json_type(ev, '$.event_type') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.event_type')::BIGINT END AS event_type,
     CASE WHEN json_type(ev, '$.message_id') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.message_id')::BIGINT END AS message_id,
     CASE WHEN json_type(ev, '$.room_id') IN ('BIGINT', 'UBIGINT') THEN (ev ->> '$.room_id')::BIGINT END AS room_id,
