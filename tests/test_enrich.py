@@ -74,3 +74,38 @@ def test_resolve_members_stops_at_shorter_list(spark):
     )
     got = [tuple(r) for r in enrich.resolve_members(df).orderBy("id", "pos").collect()]
     assert got == [(1, 0, 7, "a"), (1, 1, 8, "b")]
+
+
+def test_with_users_and_rooms_left_joins(spark):
+    state = spark.createDataFrame([(1, 10, 5), (2, 11, None), (3, None, 6)], "id bigint, owner_user_id bigint, room_id bigint")
+    users = spark.createDataFrame([(10, "Ann", 7)], "user_id bigint, name string, reputation bigint")
+    rooms = spark.createDataFrame([(5, "Lobby", "Site")], "room_id bigint, name string, parent_site_name string")
+    got = sorted(tuple(r) for r in enrich.with_users_and_rooms(state, users, rooms).collect())
+    assert got == [
+        (1, 10, "Ann", 7, 5, "Lobby", "Site"),
+        (2, 11, None, None, None, None, None),
+        (3, None, None, None, 6, None, None),
+    ]
+
+
+def test_merge_history_keeps_store_parent_and_flags(spark):
+    from chatlake.operators import extract
+
+    messages = spark.createDataFrame(
+        [(1, "stored", 5, None, 3, True, True, None, None, False, 0, 9, True), (2, "kept", 6, None, 0, False, True, 2, 4, True, None, None, False)],
+        "id bigint, content string, owner_user_id bigint, room_id bigint, stars int, starred boolean, edited boolean, "
+        "edits int, editor_user_id bigint, pinned boolean, pins int, parent_message_id bigint, starred_by_you boolean",
+    )
+    history = {
+        "seq": 1, "captured_at": None, "id": 1, "room_id": 3, "content": "hist", "content_source": "src",
+        "owner_user_id": 8, "owner_user_name": "h", "stars": 0, "starred": False, "pin_marker": False,
+        "revisions": [{"label": "said:", "user_id": 8, "user_name": "h"}], "paragraphs": [],
+    }
+    latest = spark.createDataFrame([history], extract.PARSED_HISTORY)
+    got = {r.id: r.asDict() for r in enrich.merge_history(messages, latest).collect()}
+    assert got[1] == {
+        "id": 1, "content": "hist", "content_source": "src", "owner_user_id": 8, "room_id": 3, "stars": 0,
+        "starred": False, "edited": False, "edits": 0, "editor_user_id": None, "pinned": False, "pins": 0,
+        "parent_message_id": 9, "starred_by_you": True,
+    }
+    assert (got[2]["content"], got[2]["content_source"], got[2]["room_id"], got[2]["edits"], got[2]["pins"]) == ("kept", None, None, 2, None)
