@@ -34,3 +34,12 @@ def test_page_kinds(spark):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     got = [r.kind for r in tables.with_page_kind(df).collect()]
     assert got == ["transcript_landing", "transcript", "history", "profile", "room_info", "pingable", "present", "other"]
+
+
+def test_read_messages_json_lines_equals_parquet(spark, odd_dir):
+    docs = tables.message_docs(spark, odd_dir)
+    path = tempfile.mkdtemp(prefix="docs-json-") + "/docs"
+    docs.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    back = tables.read_messages(spark, path, fmt="json")
+    assert back.schema == docs.schema
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.collect()))
