@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from chatlake.llm.exact_duplicates import exact_duplicates
 from chatlake.llm.language_id import identify_language
 from chatlake.llm.packing import pack_documents
+from chatlake.llm.quality import score_quality
 from chatlake.llm.repeated_lines import drop_repeated_lines
 from chatlake.llm.source_mixing import mix_sources
+from chatlake.llm.toxicity import score_toxicity
 from chatlake.llm.url_rules import judge_urls
 from chatlake.llm.vector_search import top_inner_products
 from chatlake.sources.tables import table_path
@@ -84,3 +86,21 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, repeated or left out so that small sources count for more, in random order."""
     mixed = mix_sources(_table(spark, tables_dir, "documents", "doc_id", "text", "lang", "source", "n_chars"))
     return mixed.select("document.*", "rate", "copy", "shuffle_key")
+
+
+def _scored(spark: SparkSession, tables_dir: str, score, label: str, least: float) -> DataFrame:
+    """Scores of all documents, learned from the labels of four fifths of them."""
+    held_out = _held_out(5, 0)
+    labels = _table(spark, tables_dir, "labels", "doc_id", label).where(~held_out)
+    found = score(_table(spark, tables_dir, "documents", "doc_id", "text"), labels).select("document.doc_id", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return _scored(spark, tables_dir, score_toxicity, "toxic", 0.5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return _scored(spark, tables_dir, score_quality, "quality", 0.3)
