@@ -12,31 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.hot_keys import bitmap, bitmap_slot, join_per_key, mark
 from chatlake.llm.texts import ascii_lower
 
 PREFIX_CHARS = 64
-# Bits of a bitmap: 1 MB, so that it can be broadcast whatever the size of the input.
-BITMAP_BITS = 1 << 23
-
-def _bucket(key: Column) -> Column:
-    return F.bitmap_bucket_number(F.pmod(key, F.lit(BITMAP_BITS)))
 
 
 def _shared_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """Bitmap, in pieces of 4 KB, of the keys that several rows have."""
-    slots = rows.groupBy(F.pmod(key, F.lit(BITMAP_BITS)).alias("slot")).count().where("count > 1")
-    return slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    )
-
-
-def _mark(rows: DataFrame, key: Column, shared: DataFrame) -> DataFrame:
-    """Add to ``candidate`` whether ``key`` is marked in the bitmap."""
-    position = F.bitmap_bit_position(F.pmod(key, F.lit(BITMAP_BITS)))
-    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.call_function("getbit", byte, (position % 8).cast("int")) == 1
-    joined = rows.withColumn("bucket", _bucket(key)).join(F.broadcast(shared), "bucket", "left")
-    return joined.withColumn("candidate", F.col("candidate") & F.coalesce(marked, F.lit(False))).drop("bucket", "bits")
+    """Bitmap of the keys that several rows have."""
+    return bitmap(rows.groupBy(bitmap_slot(key).alias("slot")).count().where("count > 1"))
 
 
 def exact_duplicates(
@@ -52,16 +36,17 @@ def exact_duplicates(
     empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.lit(True).alias("candidate"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     length = F.octet_length("text").cast("long")
-    by_length = _mark(rows, length, _shared_keys(rows, length))
+    by_length = mark(rows, length, _shared_keys(rows, length), "same_length")
     prefix = F.xxhash64(F.octet_length("text"), ascii_lower(F.substring("text", 1, PREFIX_CHARS)))
-    by_prefix = _mark(by_length, prefix, _shared_keys(by_length.where("candidate"), prefix))
+    shared = _shared_keys(by_length.where("same_length"), prefix)
+    by_prefix = mark(by_length, prefix, shared, "same_prefix").withColumn("candidate", F.expr("same_length and same_prefix"))
 
     full = F.sha2(ascii_lower(F.col("text")), 256)
     hashed = by_prefix.where("candidate").select("id", full.alias("text_sha256"))
     groups = hashed.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    several = hashed.join(groups, "text_sha256").select("id", "keep_id", "group_size", "text_sha256")
+    several = join_per_key(hashed, groups, "text_sha256", spread="id").select("id", "keep_id", "group_size", "text_sha256")
     single = by_prefix.where("not candidate").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         (full if hash_all else F.lit(None).cast("string")).alias("text_sha256"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.exact_duplicates import exact_duplicates
 from chatlake.llm.language_id import identify_language
+from chatlake.llm.near_duplicates import near_duplicates
 from chatlake.llm.packing import pack_documents
 from chatlake.llm.quality import score_quality
 from chatlake.llm.repeated_lines import drop_repeated_lines
@@ -104,3 +105,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality."""
     return _scored(spark, tables_dir, score_quality, "quality", 0.3)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the first of those that links of 85 % equal four-word shingles reach."""
+    found = near_duplicates(_table(spark, tables_dir, "documents", "doc_id", "text"), words=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
