@@ -13,7 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from chatlake.plans import archive, enrichment, feed, live, loads, statistics
+from chatlake.session import configure
 
 MODULES = [statistics, loads, archive, feed, enrichment, live]
 
@@ -46,9 +49,8 @@ def main(argv=None) -> None:
         return
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir")
-    from chatlake.session import build_session
-
-    spark = build_session()
+    # The master comes from spark-submit or the cluster's settings; without either, Spark runs locally.
+    spark = configure(SparkSession.builder.appName("chatlake").getOrCreate())
     result = available[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

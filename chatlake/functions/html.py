@@ -12,7 +12,6 @@ on the executors.
 from __future__ import annotations
 
 from bisect import bisect_right
-from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
@@ -128,7 +127,14 @@ def _index(table: dict, name: str, node: Node) -> None:
     entry[1].append(node.idx)
 
 
-class _TreeBuilder(HTMLParser):
+class _LenientParser(HTMLParser):
+    """Treats every ``<![...`` section as a comment; the standard parser raises on unknown ones."""
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)
+
+
+class _TreeBuilder(_LenientParser):
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
         self.source = source
@@ -230,13 +236,19 @@ def to_int(value):
     text = value.strip()
     if not text or not (text.isdigit() or (text[0] in "+-" and text[1:].isdigit())):
         return None
-    if not text.isascii():
+    if not text.isascii() or len(text.lstrip("+-0")) > 19:
         return None
     number = int(text)
     return number if -(1 << 63) <= number < (1 << 63) else None
 
 
-class _ImgCollector(HTMLParser):
+def to_count(value):
+    """Like ``to_int``, but None for numbers beyond 32 bits."""
+    number = to_int(value)
+    return number if number is not None and -(1 << 31) <= number < (1 << 31) else None
+
+
+class _ImgCollector(_LenientParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.sources: list = []
@@ -261,7 +273,7 @@ def img_sources(content):
     return collector.sources
 
 
-class _TextCollector(HTMLParser):
+class _TextCollector(_LenientParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
@@ -281,7 +293,3 @@ def plain_text(content):
     collector.feed(content)
     collector.close()
     return "".join(collector.parts)
-
-
-def decode_entities(text):
-    return None if text is None else unescape(text)

@@ -7,7 +7,7 @@ Arrow-batched tasks and explode the nested results on the JVM side.
 
 from __future__ import annotations
 
-from chatlake.functions.html import Node, parse, path_piece, to_int, user_link
+from chatlake.functions.html import Node, parse, path_piece, to_count, to_int, user_link
 
 UNKNOWN_AUTHOR = (0, "unknown")
 
@@ -47,7 +47,7 @@ def star_state(stars_el) -> tuple:
         return (0, False, False)
     times = stars_el.find(cls="times")
     text = times.text().strip() if times is not None else ""
-    stars = 1 if text == "" else to_int(text)
+    stars = 1 if text == "" else to_count(text)
     return (stars, stars_el.has_class("user-star"), stars_el.has_class("owner-star"))
 
 
@@ -230,21 +230,17 @@ def parse_history(body: str) -> dict | None:
 def _text_after_first_b(node: Node) -> str:
     """Text of ``node`` that follows its first ``b`` element (all text if none)."""
     parts: list[str] = []
-    seen_b = [False]
-    has_b = node.find(tag="b") is not None
-
-    def walk(n):
-        for child in n.children:
-            if isinstance(child, str):
-                if seen_b[0] or not has_b:
-                    parts.append(child)
-            else:
-                if child.tag == "b" and not seen_b[0]:
-                    seen_b[0] = True
-                    continue
-                walk(child)
-
-    walk(node)
+    first_b = node.find(tag="b")
+    after = first_b is None
+    stack = list(reversed(node.children))
+    while stack:
+        item = stack.pop()
+        if item is first_b:
+            after = True
+        elif not isinstance(item, str):
+            stack.extend(reversed(item.children))
+        elif after:
+            parts.append(item)
     return "".join(parts)
 
 

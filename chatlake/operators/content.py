@@ -25,6 +25,10 @@ def _img_sources(content: pd.Series) -> pd.Series:
     return content.map(lambda c: [] if c is None else html.img_sources(c))
 
 
+# Spark may copy a deterministic function into the filters that use its result, which would parse everything twice.
+_img_sources = _img_sources.asNondeterministic()
+
+
 @F.pandas_udf(T.StringType())
 def _plain_text(content: pd.Series) -> pd.Series:
     return content.map(lambda c: None if c is None else html.plain_text(c))
@@ -75,12 +79,14 @@ def approx_image_count(messages: DataFrame, rsd: float = IMAGE_COUNT_RSD) -> Dat
 
 def plain_text(messages: DataFrame) -> DataFrame:
     """Per message, its content without tags and comments, references decoded once."""
-    return messages.select("id", _plain_text(F.col("content")).alias("text"))
+    return with_plain_text(messages.select("id", "content"), "content").select("id", "text")
 
 
 def with_plain_text(df: DataFrame, column: str, out: str = "text") -> DataFrame:
     """``df`` with the plain text of markup ``column`` added as ``out`` (NULL stays NULL).
 
-    Used for message content and room descriptions alike.
+    Used for message content and room descriptions alike. Only text with a
+    tag or a reference is sent to the parser.
     """
-    return df.withColumn(out, _plain_text(F.col(column)))
+    markup = F.when(F.col(column).rlike("[<&]"), F.col(column))
+    return df.withColumn(out, F.coalesce(_plain_text(markup), F.col(column)))

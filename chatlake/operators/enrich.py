@@ -194,7 +194,7 @@ def latest_entities(profiles: DataFrame, docs: DataFrame) -> DataFrame:
 
     Observations are profile captures (name, moderator flag, reputation) at
     their capture time and stored documents (owner and editor names) at
-    their load time. A profile wins a tie on time. One aggregate per user.
+    their load time. A profile wins a tie on time, and the greater name one within a document. One aggregate per user.
     """
     prof = profiles.select(
         "user_id",
@@ -221,7 +221,7 @@ def latest_entities(profiles: DataFrame, docs: DataFrame) -> DataFrame:
         from_docs("editor_user_id", "editor_user_name")
     )
     obs = obs.where(F.col("user_id").isNotNull() & (F.col("user_id") != 0))
-    name_order = F.when(F.col("name").isNotNull(), F.struct("at", "is_profile", "n"))
+    name_order = F.when(F.col("name").isNotNull(), F.struct("at", "is_profile", "n", "name"))
     profile_order = F.when(F.col("is_profile") == 1, F.col("n"))
     agg = obs.groupBy("user_id").agg(
         F.max_by(F.struct("name", "at"), name_order).alias("named"),

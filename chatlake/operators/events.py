@@ -10,7 +10,7 @@ streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake import schemas
@@ -58,9 +58,8 @@ def frame_entries(frames: DataFrame) -> DataFrame:
     """
     payload = F.from_json(F.col("payload"), "map<string,string>")
     raw_entry = F.try_element_at(payload, F.concat(F.lit("r"), F.col("room_id").cast("string")))
-    return frames.withColumn("entry", F.from_json(raw_entry, schemas.FRAME_ENTRY)).withColumn(
-        "entry_keys", F.json_object_keys(raw_entry)
-    )
+    kinds = F.transform(F.from_json(raw_entry, "e array<variant>").getField("e"), F.schema_of_variant)
+    return frames.withColumn("entry", F.from_json(raw_entry, schemas.FRAME_ENTRY)).withColumn("kinds", kinds)
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -73,17 +72,22 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates()
 
 
-def explode_activity(frames: DataFrame, dedupe: bool = True) -> DataFrame:
+def explode_activity(frames: DataFrame, dedupe: bool = True, frame_room: bool = False) -> DataFrame:
     """The watched room's events, one row per non-empty object in ``e``.
 
     Columns: seq, pos (index in ``e`` from 0, counting skipped entries),
-    event_id (integer id or NULL) and raw (the element as JSON text).
+    event_id (integer id or NULL) and raw (the element as JSON text); with
+    ``frame_room``, also the room that the frame was received for.
     """
     source = distinct_frames(frames.select("seq", "room_id", "payload")) if dedupe else spread(frames)
     entries = frame_entries(source.select("seq", "room_id", "payload"))
-    exploded = entries.select("seq", F.posexplode("entry.e").alias("pos", "raw"))
-    objects = exploded.where(F.size(F.json_object_keys("raw")) > 0)
+    # A string that looks like an object is no event, so the elements' own types count.
+    elements = F.arrays_zip(F.col("entry.e").alias("raw"), F.col("kinds"))
+    exploded = entries.select("seq", F.col("room_id").alias("frame_room"), F.posexplode(elements).alias("pos", "element"))
+    exploded = exploded.select("seq", "frame_room", "pos", "element.raw", "element.kinds")
+    objects = exploded.where(F.col("kinds").startswith("OBJECT") & (F.size(F.json_object_keys("raw")) > 0))
     return objects.select(
+        *(["frame_room"] if frame_room else []),
         "seq",
         F.col("pos").cast("int").alias("pos"),
         F.from_json("raw", "id bigint").getField("id").alias("event_id"),
@@ -91,12 +95,20 @@ def explode_activity(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def wire_events(frames: DataFrame, dedupe: bool = True) -> DataFrame:
+def wire_events(frames: DataFrame, dedupe: bool = True, frame_room: bool = False) -> DataFrame:
     """Events with every wire field parsed (absent or mistyped fields are NULL)."""
-    events = explode_activity(frames, dedupe).select(
-        "seq", "pos", F.from_json("raw", schemas.WIRE_EVENT).alias("ev")
-    )
-    return events.select("seq", "pos", "ev.*")
+    order = [*(["frame_room"] if frame_room else []), "seq", "pos"]
+    events = explode_activity(frames, dedupe, frame_room).select(*order, F.from_json("raw", schemas.WIRE_EVENT).alias("ev"))
+    return events.select(*order, "ev.*")
+
+
+# The last second that a timestamp can hold; feed times beyond it are not in seconds.
+LAST_SECOND = 253402300799
+
+
+def _time(seconds: Column) -> Column:
+    """The time of an event, NULL for a number that no time in seconds can have."""
+    return F.timestamp_seconds(F.when(F.abs(seconds) <= LAST_SECOND, seconds))
 
 
 def _type_name(event_type: Column) -> Column:
@@ -104,14 +116,15 @@ def _type_name(event_type: Column) -> Column:
     return F.coalesce(F.try_element_at(names, event_type), F.lit("unknown"))
 
 
-def decode_events(frames: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_events(frames: DataFrame, dedupe: bool = True, frame_room: bool = False) -> DataFrame:
     """Typed, named events with their family's defaults applied.
 
     Dropped: events without an integer id, event_type or time_stamp; message
     events without message_id; presence events without user_id. Unknown
-    types are kept with their common fields.
+    types are kept with their common fields. Numbers that do not fit their
+    column are NULL.
     """
-    ev = wire_events(frames, dedupe)
+    ev = wire_events(frames, dedupe, frame_room)
     etype = F.col("event_type")
     is_message = etype.isin(*MESSAGE_EVENT_TYPES)
     keep = (
@@ -123,15 +136,16 @@ def decode_events(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
     def counter(name):
-        return F.when(is_message, F.coalesce(F.col(name), F.lit(0))).otherwise(F.col(name)).cast("int")
+        return F.when(is_message, F.coalesce(F.col(name), F.lit(0))).otherwise(F.col(name)).try_cast("int")
 
     return ev.where(keep).select(
+        *(["frame_room"] if frame_room else []),
         "seq",
         "pos",
         "id",
-        etype.cast("int").alias("event_type"),
-        _type_name(etype.cast("int")).alias("type_name"),
-        F.timestamp_seconds("time_stamp").alias("time_stamp"),
+        etype.try_cast("int").alias("event_type"),
+        _type_name(etype.try_cast("int")).alias("type_name"),
+        _time(F.col("time_stamp")).alias("time_stamp"),
         "room_id",
         "user_id",
         "user_name",
@@ -159,15 +173,15 @@ def message_events(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     return ev.where(F.col("event_type").isin(*MESSAGE_EVENT_TYPES) & F.col("message_id").isNotNull()).select(
         "seq",
         "pos",
-        F.col("event_type").cast("int").alias("event_type"),
+        F.col("event_type").try_cast("int").alias("event_type"),
         "message_id",
         "room_id",
         "user_id",
         "user_name",
         "content",
-        F.coalesce("message_edits", F.lit(0)).cast("int").alias("edits"),
-        F.coalesce("message_stars", F.lit(0)).cast("int").alias("stars"),
-        F.coalesce("message_owner_stars", F.lit(0)).cast("int").alias("owner_stars"),
+        F.coalesce("message_edits", F.lit(0)).try_cast("int").alias("edits"),
+        F.coalesce("message_stars", F.lit(0)).try_cast("int").alias("stars"),
+        F.coalesce("message_owner_stars", F.lit(0)).try_cast("int").alias("owner_stars"),
         "target_user_id",
         "parent_id",
         "time_stamp",
@@ -226,7 +240,7 @@ def finish_message_state(state: DataFrame) -> DataFrame:
         "room_id",
         F.col("posted.user_id").alias("owner_user_id"),
         F.col("posted.user_name").alias("owner_user_name"),
-        F.timestamp_seconds(F.col("posted.time_stamp")).alias("posted_at"),
+        _time(F.col("posted.time_stamp")).alias("posted_at"),
     )
 
 
@@ -269,8 +283,8 @@ def latest_posts(posted_events: DataFrame) -> DataFrame:
 
 
 def posted_rows(posts: DataFrame) -> DataFrame:
-    edits = F.coalesce("message_edits", F.lit(0)).cast("int")
-    stars = F.coalesce("message_stars", F.lit(0)).cast("int")
+    edits = F.coalesce("message_edits", F.lit(0)).try_cast("int")
+    stars = F.coalesce("message_stars", F.lit(0)).try_cast("int")
     pinned = F.coalesce(F.col("message_owner_stars") > 0, F.lit(False))
     unknown = F.col("user_id").isNull()
     return posts.select(
@@ -292,6 +306,58 @@ def posted_rows(posts: DataFrame) -> DataFrame:
 def live_posters(frames: DataFrame) -> DataFrame:
     """(message_id, author) for posted messages: the name as received, or 'unknown'."""
     ev = wire_events(frames, dedupe=False).where((F.col("event_type") == POSTED) & F.col("message_id").isNotNull())
-    posts = latest_posts(ev)
     author = F.when(F.col("user_id").isNull(), F.lit("unknown")).otherwise(F.col("user_name"))
-    return posts.select("message_id", author.alias("author"))
+    return latest_posts(ev).select("message_id", author.alias("author"))
+
+
+def room_activity(state: DataFrame) -> DataFrame:
+    """Messages, distinct posters and stars per room and UTC day of ``message_state`` rows."""
+    return state.groupBy("room_id", F.to_date("posted_at").alias("day")).agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("owner_user_id").alias("posters"),
+        F.coalesce(F.sum("stars"), F.lit(0)).cast("bigint").alias("stars"),
+    )
+
+
+def room_star_wall(state: DataFrame, k: int = 25) -> DataFrame:
+    """Each room's ``k`` most starred messages that are not deleted, ties by id."""
+    starred = state.where(F.col("room_id").isNotNull() & ~F.col("deleted") & (F.col("stars") > 0))
+    by_stars = Window.partitionBy("room_id").orderBy(F.desc("stars"), "id")
+    ranked = starred.withColumn("rank", F.row_number().over(by_stars)).where(F.col("rank") <= k)
+    return ranked.select("room_id", "rank", "id", "stars", "owner_user_name", "content")
+
+
+def event_type_report(frames: DataFrame, added_types: dict[int, str] | None = None) -> DataFrame:
+    """Events per frame room and type, with ``added_types`` naming types that the feed's own list lacks."""
+    added = added_types or {}
+    known = sorted(set(added) & set(EVENT_TYPE_NAMES))
+    if known:
+        raise ValueError(f"event types {known} are already known")
+    name = F.col("type_name")
+    for type_id, type_name in added.items():
+        name = F.when(F.col("event_type") == type_id, F.lit(type_name)).otherwise(name)
+    events = decode_events(frames, frame_room=True).withColumn("type_name", name)
+    return events.groupBy(F.col("frame_room").alias("room_id"), "event_type", "type_name").agg(
+        F.count("*").alias("events"), F.min("time_stamp").alias("first_at"), F.max("time_stamp").alias("last_at")
+    )
+
+
+ENTERED, LEFT = PRESENCE_EVENT_TYPES
+
+
+def room_visits(frames: DataFrame) -> DataFrame:
+    """Each user's visits to each room, from enter and leave events in order of their time.
+
+    A visit starts at an entry while the user is away and ends at the next
+    leave. A leave while away is a visit without a start; one that nothing
+    ends has no end.
+    """
+    moves = filter_events(decode_events(frames, frame_room=True), PRESENCE_EVENT_TYPES)
+    in_order = Window.partitionBy("frame_room", "user_id").orderBy("time_stamp", "id", "seq", "pos")
+    away = F.coalesce(F.lag("event_type").over(in_order) == LEFT, F.lit(True))
+    numbered = moves.withColumn("starts", away.cast("int")).withColumn("visit", F.sum("starts").over(in_order).cast("int"))
+    at = lambda kind: F.min(F.when(F.col("event_type") == kind, F.col("time_stamp")))
+    visits = numbered.groupBy(F.col("frame_room").alias("room_id"), "user_id", "visit").agg(
+        at(ENTERED).alias("entered_at"), at(LEFT).alias("left_at")
+    )
+    return visits.withColumn("seconds", F.unix_timestamp("left_at") - F.unix_timestamp("entered_at"))

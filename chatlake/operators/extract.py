@@ -133,6 +133,18 @@ PARSED_ROOM = T.StructType(
 )
 
 
+def _or_none(parse_page):
+    """``parse_page`` for pages that may be unreadable: None instead of an error."""
+
+    def parse_row(row: dict):
+        try:
+            return parse_page(row)
+        except Exception:  # one page must never end a load
+            return None
+
+    return parse_row
+
+
 def _arrow_mapper(parse_row, out_schema: T.StructType):
     """Wrap a per-page function ``row dict -> row dict | None`` as a mapInArrow task."""
 
@@ -171,7 +183,10 @@ def _transcript_row(row: dict) -> dict:
     base = {"url": row["url"], "seq": row["seq"], "entity_id": row["entity_id"], "markers": row["markers"]}
     if body is None or body == "":
         return {**base, "error": "no body" if body is None else "empty body", "messages": [], "monologues": [], "links": []}
-    parsed = page_rules.parse_transcript(body, landing=bool(row["landing"]))
+    try:
+        parsed = page_rules.parse_transcript(body, landing=bool(row["landing"]))
+    except Exception as problem:  # one page must never end a load
+        parsed = {"error": f"unreadable markup: {problem!r}"[:500], "messages": [], "monologues": [], "links": []}
     return {**base, **parsed}
 
 
@@ -298,7 +313,7 @@ def extract_histories(pages: DataFrame, site: str = SITE) -> DataFrame:
     histories = pages.where(_path_matches(r"^/messages/[0-9]+/history$", site) & _has_body()).select(
         "seq", "entity_id", "captured_at", "body"
     )
-    return spread(histories).mapInArrow(_arrow_mapper(_history_row, PARSED_HISTORY), PARSED_HISTORY)
+    return spread(histories).mapInArrow(_arrow_mapper(_or_none(_history_row), PARSED_HISTORY), PARSED_HISTORY)
 
 
 def latest_histories(histories: DataFrame) -> DataFrame:
@@ -321,7 +336,7 @@ def extract_users(pages: DataFrame, site: str = SITE) -> DataFrame:
     profiles = pages.where(_path_matches(r"^/users/[0-9]+$", site) & _has_body()).select(
         "seq", "entity_id", "captured_at", "body"
     )
-    return spread(profiles).mapInArrow(_arrow_mapper(_profile_row, PARSED_PROFILE), PARSED_PROFILE)
+    return spread(profiles).mapInArrow(_arrow_mapper(_or_none(_profile_row), PARSED_PROFILE), PARSED_PROFILE)
 
 
 def _room_row(require_heading: bool):
@@ -339,7 +354,7 @@ def extract_rooms(pages: DataFrame, site: str = SITE, require_heading: bool = Tr
     rooms = pages.where(_path_matches(r"^/rooms/info/[0-9]+$", site) & _has_body()).select(
         "seq", "entity_id", "body"
     )
-    return spread(rooms).mapInArrow(_arrow_mapper(_room_row(require_heading), PARSED_ROOM), PARSED_ROOM)
+    return spread(rooms).mapInArrow(_arrow_mapper(_or_none(_room_row(require_heading)), PARSED_ROOM), PARSED_ROOM)
 
 
 # ------------------------------------------------------ room member lists (JVM)
@@ -379,16 +394,18 @@ def extract_present_users(pages: DataFrame, site: str = SITE) -> DataFrame:
     rooms = pages.where(_path_matches(r"^/rooms/[0-9]+$", site) & _has_body())
     script = F.try_element_at(F.regexp_extract_all(F.col("body"), F.lit(_SCRIPT), 1), F.lit(4))
     run = F.regexp_substr(script, F.lit(_PRESENT_RUN))
-    lines = F.filter(F.split(run, r"\r?\n"), lambda line: F.length(F.trim(line)) > 0)
+    lines = F.filter(F.split(run, r"\r?\n"), lambda line: line.rlike(r"\S"))
     inner = F.slice(lines, 2, F.greatest(F.size(lines) - 2, F.lit(0)))
     exploded = rooms.select("seq", F.col("entity_id").alias("room_id"), F.posexplode(inner).alias("pos", "line"))
     user_id = F.regexp_extract(F.col("line"), r"id: ([0-9]+),", 1)
-    user_name = F.regexp_extract(F.col("line"), r"name: \(\"(.*?)\"\)", 1)
-    has_name = F.col("line").rlike(r"name: \(\".*?\"\)")
+    # A name ends at the first '"),' or, without one, at the line's last '")': it can hold '")' itself.
+    closed, last = r'name: \("(.*?)"\),', r'name: \("(.*)"\)'
+    line = F.col("line")
+    user_name = F.when(line.rlike(closed), F.regexp_extract(line, closed, 1)).when(line.rlike(last), F.regexp_extract(line, last, 1))
     return exploded.select(
         "seq",
         "room_id",
         F.col("pos").cast("int").alias("pos"),
         F.nullif(user_id, F.lit("")).try_cast("bigint").alias("user_id"),
-        F.when(has_name, user_name).alias("user_name"),
+        user_name.alias("user_name"),
     )

@@ -15,14 +15,6 @@ from chatlake.functions.text import first_url, phrase_count
 
 DEFAULT_BOARD_SIZE = 25
 
-# Phrase boards are folded into one aggregate with one sum per phrase; more
-# phrases than this are processed in further aggregates of this many each.
-PHRASES_PER_PASS = 64
-
-# The board configuration is read on the driver to build the plan; it is a
-# small settings table, and a larger one means it was given the wrong input.
-MAX_CONFIGURED_BOARDS = 100_000
-
 
 def _named(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("owner_user_name").isNotNull()).withColumn(
@@ -85,64 +77,21 @@ def top_phrase_authors(messages: DataFrame, phrase: str, k: int = DEFAULT_BOARD_
     return top_k(phrase_per_author(messages, phrase), k)
 
 
-def board_phrases(boards: DataFrame) -> list[tuple[str, str]]:
-    """Distinct (board, phrase) settings whose phrase is neither NULL nor empty."""
-    usable = (
-        boards.where(F.col("phrase").isNotNull() & (F.length("phrase") > 0))
-        .select("board", "phrase")
-        .distinct()
-        .limit(MAX_CONFIGURED_BOARDS + 1)
-        .collect()
-    )
-    if len(usable) > MAX_CONFIGURED_BOARDS:
-        raise ValueError(f"more than {MAX_CONFIGURED_BOARDS} phrase boards configured")
-    return sorted((r["board"], r["phrase"]) for r in usable)
-
-
-def board_counts(messages: DataFrame, boards: list[tuple[str, str]], posts_board: str | None = None) -> DataFrame:
-    """(board, author, count) for every board and author, zero totals kept.
+def board_counts(messages: DataFrame, boards: DataFrame, k: int = DEFAULT_BOARD_SIZE) -> DataFrame:
+    """(board, author, count) with every row that can be among a board's ``k`` best.
 
-    Each pass computes one sum column per phrase in a single aggregate by
-    author, so the shuffle carries one row per author per pass, however many
-    messages there are; the per-board rows are unpivoted afterwards. With
-    ``posts_board`` the first pass also counts messages per author under
-    that board name, so the posters board costs no extra scan.
+    Messages meet the settings where they contain a phrase, so only hits are
+    counted, in one pass whatever the number of phrases. Of authors with
+    total 0, the ``k`` first by name are enough to fill a board.
     """
-    named = _named(messages).select("author", "content")
-    parts = []
-    chunks = [boards[i : i + PHRASES_PER_PASS] for i in range(0, len(boards), PHRASES_PER_PASS)] or [[]]
-    for n, chunk in enumerate(chunks):
-        sums = [
-            F.sum(phrase_count(F.col("content"), phrase)).cast("bigint").alias(f"c{i}")
-            for i, (_, phrase) in enumerate(chunk)
-        ]
-        if posts_board is not None and n == 0:
-            chunk = [(posts_board, None)] + list(chunk)
-            sums = [F.count(F.lit(1)).alias("c0")] + [
-                F.sum(phrase_count(F.col("content"), phrase)).cast("bigint").alias(f"c{i + 1}")
-                for i, (_, phrase) in enumerate(chunk[1:])
-            ]
-        per_author = named.groupBy("author").agg(*sums)
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(board).alias("board"), F.col(f"c{i}").alias("count"))
-                    for i, (board, _) in enumerate(chunk)
-                ]
-            )
-        ).alias("b")
-        parts.append(
-            per_author.select("author", stacked).select(
-                F.col("b.board").alias("board"), "author", F.col("b.count").alias("count")
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    if len({board for board, _ in boards} | ({posts_board} if posts_board else set())) < len(boards) + bool(posts_board):
-        # A board configured with several phrases counts all of them.
-        result = result.groupBy("board", "author").agg(F.sum("count").cast("bigint").alias("count"))
-    return result
+    settings = boards.where(F.length("phrase") > 0).select("board", "phrase").distinct()
+    named = _named(messages).select("author", F.lower("content").alias("text"))
+    hits = named.join(settings, F.contains("text", "phrase")).select(
+        "board", "author", phrase_count(F.col("text"), F.col("phrase")).alias("count")
+    )
+    first_names = named.select("author").distinct().orderBy("author").limit(k)
+    zeros = settings.select("board").distinct().crossJoin(first_names).withColumn("count", F.lit(0).cast("bigint"))
+    return hits.unionByName(zeros).groupBy("board", "author").agg(F.sum("count").alias("count"))
 
 
 def rank_boards(counts: DataFrame, k: int = DEFAULT_BOARD_SIZE) -> DataFrame:
@@ -157,11 +106,8 @@ def rank_boards(counts: DataFrame, k: int = DEFAULT_BOARD_SIZE) -> DataFrame:
 
 
 def phrase_leaderboards(messages: DataFrame, boards: DataFrame, k: int = DEFAULT_BOARD_SIZE) -> DataFrame:
-    """One top-``k`` author board per configured phrase, in one pass over messages."""
-    settings = board_phrases(boards)
-    if not settings:
-        return messages.sparkSession.createDataFrame([], "board string, rank int, author string, count bigint")
-    return rank_boards(board_counts(messages, settings), k)
+    """One top-``k`` author board per configured board name, in one pass over messages."""
+    return rank_boards(board_counts(messages, boards, k), k)
 
 
 def first_urls(messages: DataFrame) -> DataFrame:
@@ -169,37 +115,14 @@ def first_urls(messages: DataFrame) -> DataFrame:
     return messages.select("id", first_url(F.col("content")).alias("url"))
 
 
-# Counters kept per task by the approximate top posters. The estimate of an
-# author undercounts by at most N/(k+1) for N named messages.
-HEAVY_HITTER_COUNTERS = 2000
-
-
-def _misra_gries(k: int):
-    def summarise(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["author"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"author": counters.index.astype(object), "count": counters.values.astype("int64")})
-
-    return summarise
+# Authors that the approximate top posters keep count of. The error shrinks with their number.
+TRACKED_AUTHORS = 10_000
 
 
-def approx_top_posters(messages: DataFrame, k: int = DEFAULT_BOARD_SIZE, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Approximate top ``k`` posters with bounded count error (Misra-Gries summaries).
+def approx_top_posters(messages: DataFrame, k: int = DEFAULT_BOARD_SIZE, tracked: int = TRACKED_AUTHORS) -> DataFrame:
+    """Approximate top ``k`` posters: Spark's frequent-items sketch, of fixed size in each task.
 
-    Each task folds its messages into at most ``counters`` (author, count)
-    counters; summaries from all tasks are added by author and the best
-    ``k`` kept. Every estimate is at most N/(counters+1) below the exact
-    count, and the shuffle carries at most ``counters`` rows per task
-    whatever the number of messages or authors.
+    With the default ``tracked``, counts are off by far less than 0.5 % of all messages.
     """
-    named = _named(messages).select("author")
-    summaries = named.mapInPandas(_misra_gries(counters), "author string, count bigint")
-    totals = summaries.groupBy("author").agg(F.sum("count").cast("bigint").alias("count"))
-    return totals.orderBy(F.col("count").desc(), F.col("author").asc()).limit(k)
+    top = _named(messages).agg(F.expr(f"approx_top_k(author, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("author"), "count")

@@ -27,11 +27,6 @@ def extract_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_messages(_parsed(spark, tables_dir))
 
 
-def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transcript captures that cannot be loaded, with the reason."""
-    return extract.split_rejects(_parsed(spark, tables_dir))[1]
-
-
 def extract_monologues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per author block of every accepted transcript capture."""
     return extract.extract_monologues(_parsed(spark, tables_dir))
@@ -42,11 +37,6 @@ def extract_room_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_room_messages(_parsed(spark, tables_dir))
 
 
-def audit_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted transcript captures whose message-marker count differs from the rows extracted."""
-    return extract.audit_extraction(_parsed(spark, tables_dir))
-
-
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-day, next-day and pager links of transcript pages as absolute URLs."""
     return extract.extract_links(_parsed(spark, tables_dir))

@@ -89,14 +89,14 @@ def publish_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics report: posters and phrase boards as leaderboards, and the image catalogue.
 
-    One aggregate by author computes the posters board and every phrase
-    board; boards are replaced whole in the leaderboards table and the
+    The current messages are worked out once for all of it. Boards are replaced whole in the leaderboards table and the
     image catalogue is upserted by img_url. Returns the leaderboards.
     """
     docs = tables.message_docs(spark, tables_dir)
-    messages = store.current_messages(docs, columns=["owner_user_name", "content"])
-    settings = stats.board_phrases(tables.phrase_boards(spark, tables_dir))
-    boards = stats.rank_boards(stats.board_counts(messages, settings, posts_board=TOP_POSTERS_BOARD))
+    messages = storage.cut_lineage(store.current_messages(docs, columns=["owner_user_name", "content"]))
+    posters = stats.posts_per_author(messages).select(F.lit(TOP_POSTERS_BOARD).alias("board"), "author", "count")
+    phrases = stats.board_counts(messages, tables.phrase_boards(spark, tables_dir))
+    boards = stats.rank_boards(posters.unionByName(phrases))
     out = storage.fresh_dir(spark, "stats_report")
     publish_board(boards, f"{out}/leaderboards")
     catalog = content.image_catalog(messages)
@@ -131,8 +131,8 @@ def backfill(pages: DataFrame, out: str, batch_id: int = 0) -> dict:
     """
     parsed = storage.cut_lineage(extract.parse_transcript_pages(pages))
     accepted, rejects = extract.split_rejects(parsed)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    extract.audit_extraction(parsed).write.mode("overwrite").parquet(f"{out}/audit")
+    sinks.write_batch(rejects, f"{out}/rejects", batch_id)
+    sinks.write_batch(extract.audit_extraction(parsed), f"{out}/audit", batch_id)
     messages = extract.extract_messages(accepted)
     sinks.upsert_keyed(
         messages.select(*BACKFILL_COLUMNS, "seq", "pos"), f"{out}/messages", key="id", batch_id=batch_id, order=["seq", "pos"]
@@ -149,5 +149,30 @@ def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         T.StructField("seq", T.LongType()),
         T.StructField("pos", T.IntegerType()),
     ]
-    stored = sinks.read_keyed(spark, paths["messages"], key="id", schema=T.StructType(fields), order=["batch_id", "seq", "pos"])
+    stored = sinks.read_keyed(spark, paths["messages"], key="id", schema=T.StructType(fields), order=["seq", "pos"])
     return stored.select(*BACKFILL_COLUMNS)
+
+
+REJECTS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("url", T.StringType()), T.StructField("error", T.StringType())])
+AUDIT = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("expected", T.LongType()),
+        T.StructField("extracted", T.LongType()),
+    ]
+)
+
+
+def _backfilled(spark: SparkSession, tables_dir: str) -> dict:
+    return backfill(tables.page_captures(spark, tables_dir), storage.fresh_dir(spark, "backfill"))
+
+
+def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the captured pages; returns the table of those that cannot be loaded, with the reason."""
+    return sinks.read_partitioned(spark, _backfilled(spark, tables_dir)["rejects"], REJECTS)
+
+
+def audit_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the captured pages; returns those whose message-marker count differs from the rows extracted."""
+    return sinks.read_partitioned(spark, _backfilled(spark, tables_dir)["audit"], AUDIT)

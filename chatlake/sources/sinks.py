@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from chatlake.operators.store import latest_by_key
 
 BATCH_COLUMN = "batch_id"
+# Compacted rows go below every batch, so that no batch written again can replace them.
+COMPACTED_BATCH = -1
 
 
 def _as_list(cols) -> list[str]:
@@ -25,6 +27,17 @@ def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as batch ``batch_id`` of the table at ``path``; other batches stay."""
+    (
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
 def upsert_keyed(df: DataFrame, path: str, key, batch_id, order=None) -> None:
     """Write ``df`` as batch ``batch_id`` of the keyed table at ``path``.
 
@@ -101,11 +114,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def compact_keyed(spark: SparkSession, path: str, out: str, key, schema: T.StructType, order=None) -> None:
     """Write the current view of the keyed table at ``path`` as one batch into ``out``.
 
-    The batch keeps the largest batch id of ``path``, so batches written to
-    ``out`` afterwards (with larger ids) still win. Nothing under ``path`` is
+    Batches written to ``out`` afterwards still win, also when the last one
+    before the compaction is written again. Nothing under ``path`` is
     removed; the caller switches readers and writers to ``out`` and retires
     the old folder by its own policy.
     """
     current = read_keyed(spark, path, key, schema, order)
-    top = spark.read.parquet(path).agg(F.max(BATCH_COLUMN).alias("b")).collect()[0]["b"]
-    upsert_keyed(current, out, key, batch_id=0 if top is None else top)
+    upsert_keyed(current, out, key, batch_id=COMPACTED_BATCH)

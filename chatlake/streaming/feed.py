@@ -158,26 +158,30 @@ def start_state_refresh(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         partial = events.fold_message_events(events.message_events(batch, dedupe=False))
-        (
-            partial.withColumn(sinks.BATCH_COLUMN, F.lit(epoch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(sinks.BATCH_COLUMN)
-            .parquet(out)
-        )
+        sinks.write_batch(partial, out, epoch_id)
 
     return _start(read_frames(spark, frames_path), handle, checkpoint, _trigger(available_now), None)
 
 
+def read_partials(spark: SparkSession, out: str) -> DataFrame:
+    """The partial states of every batch; the schema is declared, as a feed without messages writes no file."""
+    nothing = spark.createDataFrame([], schemas.ACTIVITY_FRAMES)
+    schema = events.fold_message_events(events.message_events(nothing, dedupe=False)).schema
+    return sinks.read_partitioned(spark, out, schema)
+
+
 def read_state(spark: SparkSession, out: str) -> DataFrame:
     """Current message state: the partial states of every batch folded together."""
-    partials = spark.read.parquet(out).drop(sinks.BATCH_COLUMN)
+    partials = read_partials(spark, out)
     return events.finish_message_state(events.merge_message_state(partials))
 
 
 # ------------------------------------------------------------ running posters
 
 
+LIVE_POSTS = "message_id bigint, author string, post_order struct<seq: bigint, pos: int>"
+
+
 def start_live_posters(
     spark: SparkSession, frames_path: str, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -197,7 +201,7 @@ def start_live_posters(
 
 def read_live_board(spark: SparkSession, out: str, k: int = stats.DEFAULT_BOARD_SIZE) -> DataFrame:
     """Top ``k`` posters over every message posted so far, each message counted once."""
-    rows = spark.read.parquet(out)
+    rows = spark.read.schema(LIVE_POSTS).parquet(out)
     latest = rows.groupBy("message_id").agg(F.max_by("author", "post_order").alias("owner_user_name"))
     return stats.top_posters(latest, k)
 
@@ -205,17 +209,8 @@ def read_live_board(spark: SparkSession, out: str, k: int = stats.DEFAULT_BOARD_
 def compact_state(spark: SparkSession, out: str, compacted: str) -> None:
     """Fold every batch partition of a state table into one partition under ``compacted``.
 
-    The merged state keeps the largest epoch id, so the stream can continue
-    writing later epochs into ``compacted``; reads then fold one partition
-    plus the batches written since, instead of the whole history.
+    The stream can go on writing into ``compacted``, and may write its last
+    epoch again; reads then fold one partition plus the batches written
+    since, instead of the whole history.
     """
-    partials = spark.read.parquet(out)
-    top = partials.agg(F.max(sinks.BATCH_COLUMN).alias("b")).collect()[0]["b"]
-    merged = events.merge_message_state(partials.drop(sinks.BATCH_COLUMN))
-    (
-        merged.withColumn(sinks.BATCH_COLUMN, F.lit(0 if top is None else top).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(sinks.BATCH_COLUMN)
-        .parquet(compacted)
-    )
+    sinks.write_batch(events.merge_message_state(read_partials(spark, out)), compacted, sinks.COMPACTED_BATCH)

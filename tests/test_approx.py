@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from chatlake.operators import content, stats, store
 from chatlake.sources import tables
 
@@ -12,21 +10,21 @@ def test_approx_top_posters_bounds(spark, sf_medium):
     messages = store.current_messages(tables.message_docs(spark, sf_medium), columns=["owner_user_name"])
     exact = {r.author: r["count"] for r in stats.posts_per_author(messages).collect()}
     n = sum(exact.values())
-    got = {r.author: r["count"] for r in stats.approx_top_posters(messages, counters=50).collect()}
+    got = {r.author: r["count"] for r in stats.approx_top_posters(messages).collect()}
     assert len(got) <= 25
     for author, estimate in got.items():
-        assert abs(estimate - exact[author]) <= 0.005 * n or abs(estimate - exact[author]) <= n / 51
+        assert abs(estimate - exact[author]) <= 0.005 * n
     c25 = sorted(exact.values(), reverse=True)[24]
     for author, c in exact.items():
         if c > c25 + 0.01 * n:
             assert author in got
 
 
-def test_misra_gries_error_bound_on_skewed_input(spark):
-    rows = [("hot",)] * 3000 + [(f"u{i % 400}",) for i in range(4000)]
+def test_approx_top_posters_of_more_authors_than_are_tracked(spark):
+    rows = [("hot",)] * 3000 + [(f"u{i}",) for i in range(30_000)]
     df = spark.createDataFrame(rows, "owner_user_name string").repartition(4)
-    got = {r.author: r["count"] for r in stats.approx_top_posters(df, counters=100).collect()}
-    assert 3000 - 7000 / 101 <= got["hot"] <= 3000
+    got = {r.author: r["count"] for r in stats.approx_top_posters(df).collect()}
+    assert abs(got["hot"] - 3000) <= 0.005 * 33_000
 
 
 def test_approx_image_count_within_five_percent(spark, sf_medium):
