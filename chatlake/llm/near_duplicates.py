@@ -28,7 +28,8 @@ from chatlake.sources.storage import cut_lineage
 
 WORDS = 5
 PERCENT = 80
-BYTES_PER_FRAGMENT = 16 << 20
+# Text whose shingles fill one fragment. Each document has a row in each fragment, so few large ones are best.
+BYTES_PER_FRAGMENT = 32 << 20
 MIN_FRAGMENTS = 16
 # Fragments of a candidate pair: few, as each is a row.
 PAIR_FRAGMENTS = 8
@@ -130,14 +131,19 @@ def _count_own(table: pa.Table) -> pa.Table:
     Shingles are told apart by 32 more bits of their hash; two that share them only make a document pass for longer.
     """
     ids, counts, shingles = (
-        np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
+        np.concatenate([np.frombuffer(value.as_buffer(), dtype=kind) for value in table[name]])
         for name, kind in (("ids", np.int64), ("counts", np.int32), ("shingles", np.uint32))
     )
-    order = np.argsort(shingles)
-    new = np.r_[True, shingles[order][1:] != shingles[order][:-1], True]
-    own = np.zeros(len(shingles), dtype=np.int64)
-    own[order] = new[:-1] & new[1:]
-    before = np.r_[0, np.cumsum(own)][np.r_[0, np.cumsum(counts)]]
+    ordered = np.sort(shingles)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    own = np.zeros(len(shingles) + 1, dtype=np.int32)
+    for start in range(0, len(shingles) if len(repeated) else 0, _SHINGLES_AT_ONCE):
+        part = shingles[start : start + _SHINGLES_AT_ONCE]
+        place = np.minimum(np.searchsorted(repeated, part), len(repeated) - 1)
+        own[start + 1 : start + 1 + len(part)] = repeated[place] != part
+    if not len(repeated):
+        own[1:] = 1
+    before = np.cumsum(own, out=own)[np.r_[0, np.cumsum(counts)]].astype(np.int64)
     first = np.full(len(ids), int(table["fragment"][0].as_py() == 0))
     return pa.table({"id": ids, "size": counts.astype(np.int64), "own": np.diff(before), "copies": first})
 
@@ -157,9 +163,13 @@ def _sets(words: int):
 
 
 def _could_link(percent: int) -> Column:
-    """Whether the sizes of two sets, and of what others share of them, allow a link."""
-    shared = F.least(F.col("a.size") - F.col("a.own"), F.col("b.size") - F.col("b.own"))
-    return (shared * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))) & (
+    """Whether two sets can be linked if they share nothing before this shingle.
+
+    Then what they share is at most what is left of either from here on. A
+    linked pair passes at the first shingle it shares, if not at later ones.
+    """
+    left = lambda doc: F.col(f"{doc}.size") - F.col(f"{doc}.own") - F.col(f"{doc}.place") + 1
+    return (F.least(left("a"), left("b")) * (100 + percent) >= percent * (F.col("a.size") + F.col("b.size"))) & (
         100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
     )
 
@@ -188,9 +198,9 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
         "place", F.row_number().over(by_doc.orderBy("count", "shingle"))
     )
     needed = F.ceil(F.col("size") * percent / 100)
-    rare = cut_lineage(ranked.where(F.col("own") + F.col("place") <= F.col("size") - needed + 1).select("shingle", "id", "size", "own"))
+    rare = cut_lineage(ranked.where(F.col("own") + F.col("place") <= F.col("size") - needed + 1).select("shingle", "id", "size", "own", "place"))
 
-    typical = rare.groupBy("shingle").agg(F.min(F.struct("own", "id", "size")).alias("doc")).select("shingle", "doc.*")
+    typical = rare.groupBy("shingle").agg(F.min(F.struct("own", "id", "size", "place")).alias("doc")).select("shingle", "doc.*")
     near = lambda one, other, when: (
         one.alias("a").join(other.alias("b"), "shingle").where(_could_link(percent) & when)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -200,7 +210,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     found = connected_components(links)
     placed = rare.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ends = cut_lineage(placed.join(several.select("shingle"), "shingle"))
+    open_ends = cut_lineage(join_per_key(placed, several.select("shingle"), "shingle", spread="id"))
     apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
     more = cut_lineage(_linked(near(open_ends, open_ends, apart), sets, percent))
     return connected_components(links.unionByName(more)) if more.take(1) else found

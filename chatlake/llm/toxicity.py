@@ -8,6 +8,7 @@ from hits to a score are calibrated on labelled documents.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,10 +75,11 @@ def _words(text: str | None) -> list[bytes]:
 
 def _without_copies(docs: list[list[bytes]]) -> list[list[bytes]]:
     """Documents that share few word pairs with earlier ones; near copies would make their rare words look typical."""
-    seen: set[tuple[bytes, bytes]] = set()
+    seen: set[int] = set()
     kept = []
     for doc in docs:
-        pairs = set(zip(doc, doc[1:], strict=False))
+        hashes = (zlib.crc32(word, zlib.crc32(following)) for word, following in zip(doc, doc[1:], strict=False))
+        pairs = {value for value in hashes if value % 8 == 0}  # an eighth of them tells enough
         if len(pairs & seen) <= MOST_SHARED * len(pairs):
             kept.append(doc)
         seen |= pairs
@@ -96,7 +98,8 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: dict[int, list[str]]) -> ToxicityModel:
         """Learn from texts with label 0 (ordinary) and 1 (toxic)."""
-        words = {label: [_words(text) for text in texts[label]] for label in (0, 1)}
+        pool: dict[bytes, bytes] = {}  # equal words are kept once
+        words = {label: [[pool.setdefault(word, word) for word in _words(text)] for text in texts[label]] for label in (0, 1)}
         usual = {word for doc in words[0] for word in doc}
         holders: dict[bytes, int] = {}
         originals = _without_copies(words[1])
