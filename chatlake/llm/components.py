@@ -15,6 +15,14 @@ def _toward_lowest(links: DataFrame) -> DataFrame:
     return join_per_key(links, lowest, "a", spread="b")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id is linked to one smaller id, which is linked to no smaller one itself."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), (F.col("b") > F.col("a")).cast("int").alias("wrong"))
+    ends = ends.unionByName(links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(0).alias("wrong")).distinct())
+    counts = ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("wrong").alias("wrong"), F.count("*").alias("ends"))
+    return counts.where("wrong > 0 or up > 1 or (up = 1 and ends > 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach.
 
@@ -25,12 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` for every linked id but the smallest of each component.
     """
     links = cut_lineage(links.where("a <> b").select("a", "b").distinct())
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38, 0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = state
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _toward_lowest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
@@ -39,3 +42,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             small.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(small.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
         )
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -15,11 +15,12 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, spread: str, how
     """Join ``rows`` with ``per_key``, which has one row for each key.
 
     Rows of a key are dealt to ``PARTS`` parts by the hash of the column
-    ``spread``, and the row of ``per_key`` is repeated for each part.
+    ``spread``, and the row of ``per_key`` is repeated for each part. Both
+    sides are shuffled, so that nothing is gathered on the driver.
     """
     parts = F.sequence(F.lit(0), F.lit(PARTS - 1))
     left = rows.withColumn("key_part", F.pmod(F.hash(spread), F.lit(PARTS)))
-    return left.join(per_key.withColumn("key_part", F.explode(parts)), [key, "key_part"], how).drop("key_part")
+    return left.join(per_key.withColumn("key_part", F.explode(parts)).hint("merge"), [key, "key_part"], how).drop("key_part")
 
 
 def bitmap_slot(key: Column) -> Column:

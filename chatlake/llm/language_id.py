@@ -23,6 +23,7 @@ UNKNOWN = "und"
 
 # Texts are parsed in blocks of so many bytes side by side; a block's end closes a phrase in every language.
 _BLOCK = 2048
+_DOCS_AT_ONCE = 2000
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -63,7 +64,7 @@ def _tables(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, list[np
     Class 0 is for bytes that no sample holds. Kept for the next task of the same worker.
     """
     seen = sorted(set(b"".join(text for _, text in samples)))
-    classes = np.zeros(256, dtype=np.int64)
+    classes = np.zeros(256, dtype=np.uint16)
     classes[seen] = np.arange(1, len(seen) + 1)
     tables = []
     for _, text in samples:
@@ -95,7 +96,8 @@ def _predict(samples: tuple[tuple[str, bytes], ...]):
     def run(batches):
         classes, tables, bits = _tables(samples)
         names = np.array([name for name, _ in samples] + [UNKNOWN], dtype=object)
-        for batch in batches:
+        parts = (batch.slice(start, _DOCS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, _DOCS_AT_ONCE))
+        for batch in parts:
             texts = [text or "" for text in batch["text"].to_pylist()]
             lowered = [text.lower().encode(errors="replace") for text in texts]
             sizes = np.array([len(text) for text in lowered], dtype=np.int64)

@@ -213,7 +213,8 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     open_ends = cut_lineage(join_per_key(placed, several.select("shingle"), "shingle", spread="id"))
     apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
     more = cut_lineage(_linked(near(open_ends, open_ends, apart), sets, percent))
-    return connected_components(links.unionByName(more)) if more.take(1) else found
+    stars = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(stars.unionByName(more))
 
 
 def near_duplicates(

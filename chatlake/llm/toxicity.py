@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, train_dictionary
 
 # What is learned from: documents of each label, and characters of each.
-SAMPLE_DOCS = 2000
-SAMPLE_CHARS = 8000
+SAMPLE_DOCS = 1000
+SAMPLE_CHARS = 4000
 # Most of a toxic document is ordinary. Its toxic part is taken to be the words that this share of toxic
 # documents have and no ordinary one.
 TOXIC_SHARE = 0.02
