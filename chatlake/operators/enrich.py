@@ -270,3 +270,26 @@ def with_users_and_rooms(state: DataFrame, users: DataFrame, rooms: DataFrame) -
     r = rooms.select(F.col("room_id").alias("r_id"), F.col("name").alias("room_name"), "parent_site_name")
     joined = state.join(u, state.owner_user_id == u.u_id, "left").join(r, F.col("room_id") == r.r_id, "left")
     return joined.select("id", "owner_user_id", "owner_name", "owner_reputation", "room_id", "room_name", "parent_site_name")
+
+
+def missing_messages(stored: DataFrame, shown: DataFrame, in_feed: DataFrame) -> DataFrame:
+    """Messages that pages, the feed or replies mention and the store lacks.
+
+    ``stored`` holds the current messages, ``shown`` the messages found on
+    pages (``id``, ``url``, ``seq``) and ``in_feed`` the ids that the feed
+    knows. ``page_url`` is the newest page that shows the message, and
+    ``replies`` counts the current messages that answer it.
+    """
+    nothing = {"page": F.lit(None).cast("struct<seq: bigint, url: string>"), "in_feed": F.lit(False), "replies": F.lit(0).cast("bigint")}
+
+    def mention(rows: DataFrame, key: str, **known) -> DataFrame:
+        return rows.select(F.col(key).alias("id"), *[value.alias(name) for name, value in (nothing | known).items()])
+
+    mentions = (
+        mention(shown, "id", page=F.struct("seq", "url"))
+        .unionByName(mention(in_feed, "id", in_feed=F.lit(True)))
+        .unionByName(mention(stored, "parent_message_id", replies=F.lit(1).cast("bigint")))
+        .where("id is not null")
+    )
+    known = mentions.groupBy("id").agg(F.max("page").alias("page"), F.max("in_feed").alias("in_feed"), F.sum("replies").alias("replies"))
+    return known.join(stored.select("id"), "id", "left_anti").select("id", F.col("page.url").alias("page_url"), "in_feed", "replies")

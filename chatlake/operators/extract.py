@@ -209,6 +209,16 @@ def parse_transcript_pages(pages: DataFrame, site: str = SITE) -> DataFrame:
     return spread(transcripts).mapInArrow(_arrow_mapper(_transcript_row, PARSED_TRANSCRIPT), PARSED_TRANSCRIPT)
 
 
+def is_transcript(site: str = SITE) -> "F.Column":
+    """Whether a capture is of a transcript page, by its URL."""
+    return url_path(F.col("url"), site).startswith("/transcript/")
+
+
+def is_complete() -> "F.Column":
+    """Whether a capture's body goes on to the end of the page."""
+    return F.coalesce(F.col("body").endswith("</html>"), F.lit(False))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull())
 

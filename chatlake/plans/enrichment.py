@@ -103,3 +103,11 @@ def with_users_and_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed message state with owner profile and room attributes."""
     state = events.message_state(tables.activity_frames(spark, tables_dir))
     return enrich.with_users_and_rooms(state, _users(spark, tables_dir), _rooms(spark, tables_dir))
+
+
+def missing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages known from complete transcript pages, the feed or replies that the store lacks."""
+    stored = current(spark, tables_dir, ["parent_message_id"])
+    pages = tables.page_captures(spark, tables_dir).where(extract.is_complete())
+    shown = extract.extract_messages(extract.parse_transcript_pages(pages))
+    return enrich.missing_messages(stored, shown, events.message_state(tables.activity_frames(spark, tables_dir)))

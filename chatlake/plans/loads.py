@@ -7,7 +7,7 @@ gets its own folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,17 +120,22 @@ BACKFILL_COLUMNS = [
 ]
 
 
-def backfill(pages: DataFrame, out: str, batch_id: int = 0) -> dict:
+def backfill(pages: DataFrame, out: str, batch_id: int = 0, complete_only: bool = False) -> dict:
     """Load captured transcript pages into a message store under ``out``.
 
     Parses every capture once (written to the checkpoint folder, so the
     three outputs do not parse again), writes rejected captures to
     ``rejects``, marker-count mismatches to ``audit``, and upserts the
     messages of accepted captures into ``messages`` by id (last capture
-    wins). Re-running the same batch rewrites the same partitions.
+    wins). Re-running the same batch rewrites the same partitions. With
+    ``complete_only``, captures that were cut short are rejected too.
     """
-    parsed = storage.cut_lineage(extract.parse_transcript_pages(pages))
+    whole = pages.where(extract.is_complete()) if complete_only else pages
+    parsed = storage.cut_lineage(extract.parse_transcript_pages(whole))
     accepted, rejects = extract.split_rejects(parsed)
+    if complete_only:
+        cut = pages.where(extract.is_transcript() & ~extract.is_complete())
+        rejects = rejects.unionByName(cut.select("seq", "url", F.lit("page is cut short").alias("error")))
     sinks.write_batch(rejects, f"{out}/rejects", batch_id)
     sinks.write_batch(extract.audit_extraction(parsed), f"{out}/audit", batch_id)
     messages = extract.extract_messages(accepted)
@@ -140,19 +145,23 @@ def backfill(pages: DataFrame, out: str, batch_id: int = 0) -> dict:
     return {"rejects": f"{out}/rejects", "audit": f"{out}/audit", "messages": f"{out}/messages"}
 
 
-def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the archive of captured pages into a fresh store and read the store back."""
-    pages = tables.read_table(spark, tables.table_path(tables_dir, "page_captures"), schemas.PAGE_CAPTURES)
-    out = storage.fresh_dir(spark, "backfill")
-    paths = backfill(pages, out)
+def read_backfilled(spark: SparkSession, out: str) -> DataFrame:
+    """The message store under ``out``: per id, the message from the newest capture that has it."""
     fields = [f for f in extract.MESSAGE_ROW.fields if f.name in BACKFILL_COLUMNS] + [
         T.StructField("seq", T.LongType()),
         T.StructField("pos", T.IntegerType()),
     ]
-    stored = sinks.read_keyed(spark, paths["messages"], key="id", schema=T.StructType(fields), order=["seq", "pos"])
+    stored = sinks.read_keyed(spark, f"{out}/messages", key="id", schema=T.StructType(fields), order=["seq", "pos"])
     return stored.select(*BACKFILL_COLUMNS)
 
 
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the archive of captured pages into a fresh store and read the store back."""
+    out = storage.fresh_dir(spark, "backfill")
+    backfill(tables.page_captures(spark, tables_dir), out)
+    return read_backfilled(spark, out)
+
+
 REJECTS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("url", T.StringType()), T.StructField("error", T.StringType())])
 AUDIT = T.StructType(
     [
@@ -176,3 +185,45 @@ def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the captured pages; returns those whose message-marker count differs from the rows extracted."""
     return sinks.read_partitioned(spark, _backfilled(spark, tables_dir)["audit"], AUDIT)
+
+
+def load_months(pages: DataFrame, out: str) -> None:
+    """Load transcript captures into the store under ``out``, in one run per UTC month of capture.
+
+    The store lasts: months that earlier calls loaded stay, and loading one
+    again changes nothing.
+    """
+    captures = pages.where(extract.is_transcript()).withColumn("month", _month(F.col("captured_at")))
+    months = sorted(row["month"] for row in captures.select("month").distinct().collect())
+    for month in months:
+        backfill(captures.where(F.col("month") == month), out, batch_id=month, complete_only=True)
+
+
+def _month(time) -> "F.Column":
+    """The month of ``time`` as a number such as 202403."""
+    return F.year(time) * 100 + F.month(time)
+
+
+def monthly_report(pages: DataFrame, out: str) -> DataFrame:
+    """What each month's run added to the store under ``out``, replaced there and rejected."""
+    spark = pages.sparkSession
+    captures = pages.where(extract.is_transcript()).groupBy(_month(F.col("captured_at")).alias("batch_id")).agg(F.count("*").alias("captures"))
+    rejects = spark.read.schema("seq bigint, batch_id bigint").parquet(f"{out}/rejects").groupBy("batch_id").agg(F.count("*").alias("rejected"))
+    # A run writes each message id once; the first run that did so added it.
+    written = spark.read.schema("id bigint, batch_id bigint").parquet(f"{out}/messages")
+    runs = written.groupBy("batch_id").agg(F.count("*").alias("written"))
+    firsts = written.groupBy("id").agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").agg(F.count("*").alias("added"))
+    report = captures.join(rejects, "batch_id", "left").join(runs, "batch_id", "left").join(firsts, "batch_id", "left").fillna(0)
+    month = F.make_date((F.col("batch_id") / 100).cast("int"), (F.col("batch_id") % 100).cast("int"), F.lit(1))
+    return report.select(
+        month.alias("month"), "captures", "rejected", "added", (F.col("written") - F.col("added")).alias("replaced"),
+        F.sum("added").over(Window.orderBy("batch_id")).alias("stored"),  # one row per month
+    )
+
+
+def monthly_store_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the captured transcript pages month by month into one lasting store; returns what each run did."""
+    pages = tables.page_captures(spark, tables_dir)
+    out = storage.fresh_dir(spark, "monthly_store")
+    load_months(pages, out)
+    return monthly_report(pages, out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.operators import stats, store
+from chatlake.operators import influence, search, stats, store
 from chatlake.sources import tables
 
 # The phrase counted by the single-phrase statistics.
@@ -152,3 +152,13 @@ def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     messages = current(spark, tables_dir, ["owner_user_id", "parent_message_id"])
     return graph.thread_stats(messages, graph.reply_threads(messages))
+
+
+def message_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant current messages for each phrase of the boards' settings."""
+    return search.search_messages(current(spark, tables_dir, ["content"]), tables.phrase_boards(spark, tables_dir))
+
+
+def reply_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's standing in the reply network of the current messages."""
+    return influence.reply_influence(current(spark, tables_dir, ["owner_user_id", "parent_message_id"]))
