@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,3 +66,21 @@ def fit_probability(values: np.ndarray, labels: np.ndarray, penalty: float = 1e-
 
 def probability(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
+def score_rows(docs: DataFrame, text_col: str, scorer: Callable[[], Callable[[Iterable[str | None]], np.ndarray]]) -> DataFrame:
+    """Each row as the struct ``document``, with the ``score`` of its text.
+
+    ``scorer`` makes, once in each task, the function from texts to scores.
+    Texts are read out of the struct one at a time, so that a task holds them once.
+    """
+    place = docs.columns.index(text_col)
+    rows = docs.select(F.struct("*").alias("document"))
+
+    def run(batches):
+        scores = scorer()
+        for batch in batches:
+            texts = (text.as_py() for text in batch["document"].field(place))
+            yield pa.RecordBatch.from_arrays([batch["document"], pa.array(scores(texts), pa.float64())], ["document", "score"])
+
+    return rows.mapInArrow(run, f"document {rows.schema['document'].dataType.simpleString()}, score double")

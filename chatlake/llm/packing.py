@@ -48,8 +48,8 @@ def _cut(path: str, most: int):
         tokenizer = load_tokenizer(path)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+            for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+                ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), most):
                     piece = ids[start : start + most]
                     rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

@@ -7,15 +7,15 @@ to the larger, becomes a calibrated score.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, train_dictionary
+from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, score_rows, train_dictionary
 
 # What is learned from: documents of each label, and characters of each.
 SAMPLE_DOCS = 4000
@@ -47,31 +47,21 @@ class QualityModel:
         model.curve = fit_probability(model.differences(rest[0] + rest[1]), np.repeat([0, 1], [len(rest[0]), len(rest[1])]))
         return model
 
-    def differences(self, texts: list[str | None]) -> np.ndarray:
+    def differences(self, texts: Iterable[str | None]) -> np.ndarray:
         """Size with the bad dictionary less size with the good one, over the larger; 0 for an empty text."""
         bad, good = compressor(self.bad, _settings()), compressor(self.good, _settings())
-        out = np.zeros(len(texts))
-        for i, text in enumerate(texts):
+        out = []
+        for text in texts:
             data = (text or "").encode(errors="replace")
             blocks = [data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES)]
-            if blocks:
-                as_bad, as_good = (sum(len(c.compress(block)) for block in blocks) for c in (bad, good))
-                out[i] = (as_bad - as_good) / max(as_bad, as_good)
-        return out * 10
+            as_bad, as_good = (sum(len(c.compress(block)) for block in blocks) for c in (bad, good))
+            out.append((as_bad - as_good) / max(as_bad, as_good, 1))
+        return np.array(out, dtype=float) * 10
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         return probability(self.curve[0] + self.curve[1] * self.differences(texts))
 
 
-def _score(model: QualityModel):
-    def run(batches):
-        for batch in batches:
-            scores = pa.array(model.scores(batch["text"].to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch["document"], scores], ["document", "score"])
-
-    return run
-
-
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Score every whole text for quality, from 0 to 1 (likely good).
 
@@ -85,5 +75,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col))
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model = QualityModel.fit(labelled_sample(slim, known, label_col, SAMPLE_DOCS, SAMPLE_CHARS))
-    rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_score(model), f"document {rows.schema['document'].dataType.simpleString()}, score double")
+    return score_rows(docs, text_col, lambda: model.scores)

@@ -9,15 +9,15 @@ from hits to a score are calibrated on labelled documents.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, train_dictionary
+from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, score_rows, train_dictionary
 
 # What is learned from: documents of each label, and characters of each.
 SAMPLE_DOCS = 1000
@@ -33,7 +33,7 @@ THRESHOLDS = range(2, 7)
 _WINDOW = 64
 _OVERLAP = 16
 _SHORTEST_MATCH = 4
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 200_000
 # Blanks in front keep zstandard from storing short windows as they are.
 _FILL = b" " * 48
 
@@ -122,22 +122,16 @@ class ToxicityModel:
                 best, model.threshold, model.curve = right, threshold, fit_probability(np.log1p(hits), labels)
         return model
 
-    def scores(self, texts: list[str | None], gains: _Gains) -> np.ndarray:
-        hits = [sum(gain >= self.threshold for gain in map(gains.__getitem__, _words(text))) for text in texts]
-        return probability(self.curve[0] + self.curve[1] * np.log1p(np.array(hits, dtype=float)))
+    def scorer(self) -> Callable[[Iterable[str | None]], np.ndarray]:
+        """Function from texts to scores, which remembers the gains of words it has seen."""
+        gains = _Gains(self.toxic, self.ordinary)
 
-
-def _score(model: ToxicityModel):
-    def run(batches):
-        gains = _Gains(model.toxic, model.ordinary)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["document"], pa.array(model.scores(batch["text"].to_pylist(), gains), pa.float64())], ["document", "score"]
-            )
+        def hits(text: str | None) -> int:
             if len(gains) > _KNOWN_WORDS:
                 gains.clear()
+            return sum(gain >= self.threshold for gain in map(gains.__getitem__, _words(text)))
 
-    return run
+        return lambda texts: probability(self.curve[0] + self.curve[1] * np.log1p(np.array([hits(text) for text in texts], dtype=float)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
@@ -153,5 +147,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col))
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     model = ToxicityModel.fit(labelled_sample(slim, known, label_col, SAMPLE_DOCS, SAMPLE_CHARS))
-    rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_score(model), f"document {rows.schema['document'].dataType.simpleString()}, score double")
+    return score_rows(docs, text_col, model.scorer)
