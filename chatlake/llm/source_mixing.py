@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -33,10 +33,17 @@ def poisson_inverse(rate: float, uniform: np.ndarray) -> np.ndarray:
     return counts[np.minimum(np.searchsorted(reached, uniform), len(counts) - 1)]
 
 
-@F.pandas_udf(LongType())
-def _copies(rate: pd.Series, uniform: pd.Series) -> pd.Series:
-    drawn = uniform.groupby(rate).transform(lambda group: poisson_inverse(group.name, group.to_numpy()))
-    return drawn.astype("int64")
+@F.arrow_udf(LongType())
+def _copies(rate: pa.Array, uniform: pa.Array) -> pa.Array:
+    rates, numbers = rate.to_numpy(zero_copy_only=False), uniform.to_numpy(zero_copy_only=False)
+    drawn = np.zeros(len(rates), dtype=np.int64)
+    for value in np.unique(rates):
+        drawn[rates == value] = poisson_inverse(float(value), numbers[rates == value])
+    return pa.array(drawn)
+
+
+# Spark may copy a deterministic function into the filters that use its result, which would draw everything twice.
+_copies = _copies.asNondeterministic()
 
 
 def mix_sources(
