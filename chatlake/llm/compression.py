@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: int, chars: int) -> dict[int, list[str]]:
-    """For labels 0 and 1, the texts of at most ``per_class`` labelled documents, ``chars`` characters of each.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: tuple[int, int], chars: int) -> dict[int, list[str]]:
+    """For labels 0 and 1, the texts of at most so many labelled documents as ``per_class`` says, ``chars`` characters of each.
 
     ``labels`` and ``docs`` share the column ``id``. Documents are chosen by
     hash from the labels alone, so that no text is shuffled.
@@ -20,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = (
         labels.select("id", F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-        .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= per_class).drop("nth")
+        .withColumn("nth", F.row_number().over(by_hash))
+        .where(F.col("nth") <= F.when(F.col("label") == 0, per_class[0]).otherwise(per_class[1])).drop("nth")
     )
     rows = (
         docs.join(F.broadcast(chosen), "id").select("label", "id", F.substring("text", 1, chars).alias("text"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, score_rows, train_dictionary
 
-# What is learned from: documents of each label, and characters of each.
-SAMPLE_DOCS = 4000
+# What is learned from: bad and good documents, and characters of each.
+SAMPLE_DOCS = (4000, 4000)
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 65536
 # Texts are compressed in blocks of so many bytes, so that a long text doesn't become its own dictionary.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from chatlake.llm.quality import score_quality
-from chatlake.llm.toxicity import score_toxicity
+from chatlake.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.samples import documents, words
 
 # Words made up for the test; they stand for abuse.
@@ -37,6 +37,22 @@ def test_held_out_documents_are_told_apart(spark, score, label, write):
     assert np.mean([(found[i] >= 0.5) == (truth[i - 1] == 1) for i in range(251, 401)]) > 0.95
 
 
+def test_abuse_in_a_rare_language_is_found():
+    """One toxic text in fifty is in another language, whose abuse (made up for the test) has a stem with many endings."""
+    rng = random.Random(12)
+
+    def rare_text(toxic):
+        text = words(rng, 80, "éèêçñíóäöü").split()
+        for _ in range(5 * toxic):
+            text.insert(rng.randrange(len(text)), "vråkul" + words(rng, 1, "éèêçñíóäöü"))
+        return " ".join(text)
+
+    texts = {t: [toxic_text(rng, t) for _ in range(n)] + [rare_text(t) for _ in range(n // 50)] for t, n in ((0, 1200), (1, 400))}
+    scores = ToxicityModel.fit(texts).scorer()
+    assert np.mean(scores([rare_text(1) for _ in range(50)]) >= 0.5) > 0.9
+    assert np.mean(scores([rare_text(0) for _ in range(50)]) >= 0.5) < 0.1
+
+
 @pytest.mark.parametrize(("score", "label"), [(score_toxicity, "toxic"), (score_quality, "quality")])
 def test_odd_rows_have_scores(spark, score, label):
     docs = documents(spark, ["some words", None, "", "x" * 200_000, "\x00 \n", "some words"])
