@@ -246,6 +246,11 @@ class ToxicityModel:
                 best, model.threshold, model.curve = fit, threshold, curve
         return model
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether more hits mean a higher score; otherwise all texts have the same one."""
+        return self.curve[1] > 0
+
     def scorer(self) -> Callable[[Iterable[str | None]], np.ndarray]:
         """Function from texts to scores, which remembers the gains of words it has seen."""
         gains = _Gains(self.toxic, self.ordinary, self.parts)
@@ -258,6 +263,13 @@ class ToxicityModel:
         return lambda texts: probability(self.curve[0] + self.curve[1] * np.log1p(np.array([hits(text) for text in texts], dtype=float)))
 
 
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """What the labelled documents teach; see ``score_toxicity``."""
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col))
+    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return ToxicityModel.fit(labelled_sample(slim, known, label_col, SAMPLE_DOCS, SAMPLE_CHARS))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """Score every whole text for toxicity, from 0 to 1 (likely toxic).
 
@@ -268,7 +280,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labels of one kind or none, every text gets the same score. Each row is
     judged by itself, so repeated rows and ids do no harm.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col))
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    model = ToxicityModel.fit(labelled_sample(slim, known, label_col, SAMPLE_DOCS, SAMPLE_CHARS))
-    return score_rows(docs, text_col, model.scorer)
+    return score_rows(docs, text_col, learn_toxicity(docs, labels, id_col, text_col, label_col).scorer)

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.llm.compression import score_rows
 from chatlake.llm.near_duplicates import near_duplicates
 from chatlake.llm.packing import pack_documents
 from chatlake.llm.repeated_lines import drop_repeated_lines
 from chatlake.llm.source_mixing import mix_sources
-from chatlake.llm.toxicity import score_toxicity
+from chatlake.llm.toxicity import learn_toxicity
 from chatlake.sources.storage import fresh_dir
 from chatlake.sources.tables import table_path
 
@@ -24,9 +25,15 @@ MOST_TOXIC = 0.5
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are likelier clean than toxic, judged by what the labelled ones teach."""
+    """Documents that are likelier clean than toxic, judged by what the labelled ones teach.
+
+    All documents stay if that tells none apart, as with labels of one kind or none.
+    """
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return score_toxicity(docs, labels).where(F.col("score") < MOST_TOXIC).select("document.*")
+    model = learn_toxicity(docs, labels)
+    if not model.tells_apart:
+        return docs
+    return score_rows(docs, "text", model.scorer).where(F.col("score") < MOST_TOXIC).select("document.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

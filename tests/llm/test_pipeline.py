@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.samples import documents, words
 
@@ -30,3 +32,11 @@ def test_stages_keep_the_columns_and_take_effect(spark, tmp_path):
     assert {r["doc_id"] for r in rows["line_dedup"]} - {r["doc_id"] for r in rows["near_duplicates"]} == {len(texts)}
     assert {r["doc_id"] for r in rows["packing"]} == {r["doc_id"] for r in rows["source_mixing"]}
     assert corpus_pipeline.run(spark, folder).count() == len(rows["packing"])
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(98, 0), (99, 1)], [(1, 1), (2, 1), (3, 0)]])
+def test_labels_that_teach_nothing_drop_nothing(spark, tmp_path, labels):
+    rng = random.Random(10)
+    docs = documents(spark, [words(rng, 40) for _ in range(20)] + [None, ""])
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).count() == 22
