@@ -156,7 +156,8 @@ def top_inner_products(
         radii[cell], parts[cell] = radius, -(-count // QUERY_BLOCK)
 
     candidates = rows.select("id", "vector", F.abs(F.xxhash64("id") % (1 << 40)).alias("hash"))
-    lows = candidates.mapInArrow(_sure_scores(pivots, radii, k + 1), "cell long, low double")
+    # One row per id: the query's own id takes one place, however often it is in the table.
+    lows = candidates.dropDuplicates(["id"]).mapInArrow(_sure_scores(pivots, radii, k + 1), "cell long, low double")
     by_low = Window.partitionBy("cell").orderBy(F.desc("low"))
     sure = np.full(len(pivots), -np.inf)
     for cell, low in lows.withColumn("nth", F.row_number().over(by_low)).where(F.col("nth") == k + 1).select("cell", "low").collect():

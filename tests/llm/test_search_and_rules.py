@@ -38,6 +38,13 @@ def test_search_matches_brute_force(spark, monkeypatch):
     check_search(spark, [*rows, (640, []), (641, [900])])
 
 
+def test_search_with_a_repeated_query_row(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(100, 8))
+    rows = [(i, [int(x) for x in 1000 * point / np.linalg.norm(point)]) for i, point in enumerate(points)]
+    check_search(spark, [*rows, rows[20], rows[20], rows[40]])
+
+
 def test_search_with_few_or_no_rows(spark):
     check_search(spark, [(20, [1, 2]), (1, [3, 4]), (2, [0, 0])])
     check_search(spark, [(1, [3, 4])])
