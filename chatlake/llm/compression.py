@@ -7,22 +7,27 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def first_by_hash(labels: DataFrame, label_col: str, per_class: tuple[int, int]) -> DataFrame:
+    """``id`` and ``label`` of at most so many rows with label 0 and 1 as ``per_class`` says.
+
+    Every task keeps only its own first rows, so none has to sort a whole class.
+    """
+    known = labels.select("id", F.col(label_col).cast("int").alias("label"))
+    zeros, ones = (known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class[label]) for label in (0, 1))
+    return zeros.union(ones)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: tuple[int, int], chars: int) -> dict[int, list[str]]:
     """For labels 0 and 1, the texts of at most so many labelled documents as ``per_class`` says, ``chars`` characters of each.
 
     ``labels`` and ``docs`` share the column ``id``. Documents are chosen by
     hash from the labels alone, so that no text is shuffled.
     """
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        labels.select("id", F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-        .withColumn("nth", F.row_number().over(by_hash))
-        .where(F.col("nth") <= F.when(F.col("label") == 0, per_class[0]).otherwise(per_class[1])).drop("nth")
-    )
+    chosen = first_by_hash(labels, label_col, per_class)
     rows = (
         docs.join(F.broadcast(chosen), "id").select("label", "id", F.substring("text", 1, chars).alias("text"))
         .where("text <> ''").collect()

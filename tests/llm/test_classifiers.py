@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from chatlake.llm.compression import first_by_hash
 from chatlake.llm.quality import score_quality
 from chatlake.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.samples import documents, words
@@ -37,6 +38,14 @@ def test_held_out_documents_are_told_apart(spark, score, label, write):
     assert np.mean([(found[i] >= 0.5) == (truth[i - 1] == 1) for i in range(251, 401)]) > 0.95
 
 
+def test_sample_is_taken_without_sorting_a_class(spark):
+    labels = spark.range(9000).selectExpr("id", "if(id % 9 = 0, 1, if(id % 9 = 1, null, 0)) AS label")
+    chosen = first_by_hash(labels, "label", (4000, 2000))
+    assert {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()} == {0: 4000, 1: 1000}
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+
+
 def test_abuse_in_a_rare_language_is_found():
     """One toxic text in fifty is in another language, whose abuse (made up for the test) has a stem with many endings."""
     rng = random.Random(12)
