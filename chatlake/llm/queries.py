@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.llm.byte_bpe import decode_ids, encode_texts
+from chatlake.llm.centroids import cluster_vectors
 from chatlake.llm.exact_duplicates import exact_duplicates
 from chatlake.llm.language_id import identify_language
 from chatlake.llm.near_duplicates import near_duplicates
@@ -111,3 +113,21 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the first of those that links of 85 % equal four-word shingles reach."""
     found = near_duplicates(_table(spark, tables_dir, "documents", "doc_id", "text"), words=4, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    decoded = decode_ids(encode_texts(_table(spark, tables_dir, "documents", "doc_id", "text")))
+    return decoded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding of 64 numbers in one of 40 clusters, in steps of 1/256."""
+    rows = _table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    finite = "size(embedding) = 64 and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    found = cluster_vectors(rows.where(finite).select("vec_id", steps.alias("vector")))
+    return found.withColumnRenamed("id", "vec_id")
