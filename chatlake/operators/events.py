@@ -54,12 +54,26 @@ def frame_entries(frames: DataFrame) -> DataFrame:
     """Each frame with its watched room's entry parsed: ``e`` (raw elements) and ``t``.
 
     A payload that is not a JSON object, or has no entry under 'r'+room_id,
-    gives a NULL entry. Keys for other rooms are ignored.
+    gives a NULL entry (and NULL ``raw_entry``, its text). Keys for other rooms are ignored.
     """
     payload = F.from_json(F.col("payload"), "map<string,string>")
     raw_entry = F.try_element_at(payload, F.concat(F.lit("r"), F.col("room_id").cast("string")))
-    kinds = F.transform(F.from_json(raw_entry, "e array<variant>").getField("e"), F.schema_of_variant)
-    return frames.withColumn("entry", F.from_json(raw_entry, schemas.FRAME_ENTRY)).withColumn("kinds", kinds)
+    return frames.withColumn("raw_entry", raw_entry).withColumn("entry", F.from_json("raw_entry", schemas.FRAME_ENTRY))
+
+
+# Where a JSON string begins like an object.
+OBJECT_IN_STRING = r'"(\s*\{)'
+
+
+def _objects_only() -> Column:
+    """The elements of ``e``, where none but objects have keys.
+
+    Parsed elements do not tell an object from a string that holds one. So
+    strings that begin like an object get another first character before they
+    are parsed. Each element is judged by itself, whatever the others hold.
+    """
+    marked = F.from_json(F.regexp_replace("raw_entry", OBJECT_IN_STRING, '"~$1'), schemas.FRAME_ENTRY).getField("e")
+    return F.when(F.col("raw_entry").rlike(OBJECT_IN_STRING), marked).otherwise(F.col("entry.e"))
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -81,11 +95,10 @@ def explode_activity(frames: DataFrame, dedupe: bool = True, frame_room: bool =
     """
     source = distinct_frames(frames.select("seq", "room_id", "payload")) if dedupe else spread(frames)
     entries = frame_entries(source.select("seq", "room_id", "payload"))
-    # A string that looks like an object is no event, so the elements' own types count.
-    elements = F.arrays_zip(F.col("entry.e").alias("raw"), F.col("kinds"))
+    elements = F.arrays_zip(F.col("entry.e").alias("raw"), _objects_only().alias("marked"))
     exploded = entries.select("seq", F.col("room_id").alias("frame_room"), F.posexplode(elements).alias("pos", "element"))
-    exploded = exploded.select("seq", "frame_room", "pos", "element.raw", "element.kinds")
-    objects = exploded.where(F.col("kinds").startswith("OBJECT") & (F.size(F.json_object_keys("raw")) > 0))
+    exploded = exploded.select("seq", "frame_room", "pos", "element.raw", "element.marked")
+    objects = exploded.where(F.size(F.json_object_keys("marked")) > 0)
     return objects.select(
         *(["frame_room"] if frame_room else []),
         "seq",
@@ -282,12 +295,14 @@ def latest_posts(posted_events: DataFrame) -> DataFrame:
     return picked.select("message_id", "post_order", *[F.col(f"p.{c}").alias(c) for c in fields])
 
 
-def posted_rows(posts: DataFrame) -> DataFrame:
+def posted_rows(posts: DataFrame, *kept: Column) -> DataFrame:
+    """Message documents as posted, with the columns ``kept`` in front."""
     edits = F.coalesce("message_edits", F.lit(0)).try_cast("int")
     stars = F.coalesce("message_stars", F.lit(0)).try_cast("int")
     pinned = F.coalesce(F.col("message_owner_stars") > 0, F.lit(False))
     unknown = F.col("user_id").isNull()
     return posts.select(
+        *kept,
         F.col("message_id").alias("id"),
         "content",
         F.when(unknown, F.lit(0).cast("bigint")).otherwise(F.col("user_id")).alias("owner_user_id"),

@@ -9,7 +9,7 @@ and cheap JVM-side tests (URL kind, empty body) run before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,15 +197,14 @@ def parse_transcript_pages(pages: DataFrame, site: str = SITE) -> DataFrame:
     with several reply links or star blocks, a non-integer message id).
     ``markers`` counts the literal text ``id="message`` in the body.
     """
-    path = url_path(F.col("url"), site)
-    transcripts = pages.where(path.startswith("/transcript/")).select(
-        "url",
-        "seq",
-        "entity_id",
-        "body",
-        path.rlike(r"^/transcript/[0-9]+$").alias("landing"),
-        F.coalesce(F.regexp_count(F.col("body"), F.lit('id="message')), F.lit(0)).cast("bigint").alias("markers"),
-    )
+    landing = url_path(F.col("url"), site).rlike(r"^/transcript/[0-9]+$")
+    return parse_transcripts(pages.where(is_transcript(site)), landing)
+
+
+def parse_transcripts(pages: DataFrame, landing: Column) -> DataFrame:
+    """As ``parse_transcript_pages``, for pages that are all transcripts whatever their ``url``."""
+    markers = F.coalesce(F.regexp_count(F.col("body"), F.lit('id="message')), F.lit(0)).cast("bigint")
+    transcripts = pages.select("url", "seq", "entity_id", "body", landing.alias("landing"), markers.alias("markers"))
     return spread(transcripts).mapInArrow(_arrow_mapper(_transcript_row, PARSED_TRANSCRIPT), PARSED_TRANSCRIPT)
 
 

@@ -1,43 +1,68 @@
 """Streaming jobs run over a folder of tables: the feed table is read as a stream.
 
-Each function runs its stream to the end of the landed frames
-(``availableNow``) with a fresh checkpoint and output folder under the
-shared checkpoint root, then returns the output table read back.
+Each job follows the feed to the end of the landed frames and returns the table
+it keeps. With ``out``, a folder that lasts, the next run goes on where the last
+one stopped, also in another session; without it, every run starts anew in a
+folder of its own under the shared checkpoint root.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatlake.operators import store
-from chatlake.sources import storage, tables
+from chatlake.plans.loads import load_captures
+from chatlake.sources import message_store, storage, tables
 from chatlake.streaming import feed
 
 
-def _run(start, spark: SparkSession, tables_dir: str, name: str) -> str:
-    out = storage.fresh_dir(spark, name)
-    query = start(spark, tables.table_path(tables_dir, "activity_frames"), f"{out}/table", f"{out}/checkpoint")
-    query.awaitTermination()
+def _run(start, spark: SparkSession, tables_dir: str, out: str, **options) -> str:
+    """Run a stream to the end of the feed; returns the folder of its table."""
+    frames = tables.table_path(tables_dir, "activity_frames")
+    start(spark, frames, f"{out}/table", f"{out}/checkpoint", **options).awaitTermination()
     return f"{out}/table"
 
 
-def read_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_activity(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the landed frames into a table keyed by seq, skipping unusable frames."""
-    return feed.read_activity_table(spark, _run(feed.start_read_activity, spark, tables_dir, "activity"))
+    out = out or storage.fresh_dir(spark, "activity")
+    return feed.read_activity_table(spark, _run(feed.start_read_activity, spark, tables_dir, out))
 
 
-def live_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the feed and store each posted message by id; returns the store afterwards."""
-    posted = feed.read_posted(spark, _run(feed.start_ingest_posts, spark, tables_dir, "posted"))
-    current = store.current_messages(tables.message_docs(spark, tables_dir))
-    return feed.store_after_ingest(current, posted)
+def live_feed_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into the message store, where each posted message replaces an earlier record of its id.
 
+    What message_docs holds is written to the store first, as one batch that
+    every run replaces.
+    """
+    out = out or storage.fresh_dir(spark, "posted")
+    version = F.array(F.lit(0).cast("bigint"), F.col("load_seq"))
+    docs = tables.message_docs(spark, tables_dir).withColumn("version", version).withColumn("source", F.lit("load"))
+    message_store.write_messages(docs, f"{out}/table", "message_docs")
+    stored = message_store.read_messages(spark, _run(feed.start_ingest_posts, spark, tables_dir, out))
+    return stored.select(*message_store.FIELDS)
 
-def live_state_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def live_state_refresh(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the feed and keep every message's folded state up to date."""
-    return feed.read_state(spark, _run(feed.start_state_refresh, spark, tables_dir, "message_state"))
+    out = out or storage.fresh_dir(spark, "message_state")
+    return feed.read_state(spark, _run(feed.start_state_refresh, spark, tables_dir, out))
 
 
-def live_top_posters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_top_posters(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stream the feed and keep a running top 25 of posters."""
-    return feed.read_live_board(spark, _run(feed.start_live_posters, spark, tables_dir, "live_posters"))
+    out = out or storage.fresh_dir(spark, "live_posters")
+    return feed.read_live_board(spark, _run(feed.start_live_posters, spark, tables_dir, out))
+
+
+def shared_message_store(spark: SparkSession, tables_dir: str, out: str | None = None, load: str = "pages") -> DataFrame:
+    """Load captured transcript pages and follow the feed into one store; the latest write of each message counts.
+
+    ``load`` names the batch of pages: a later load under another name adds to
+    the store, one under the same name replaces it.
+    """
+    out = out or storage.fresh_dir(spark, "shared_store")
+    load_captures(tables.page_captures(spark, tables_dir), f"{out}/table", load)
+    path = _run(feed.start_ingest_posts, spark, tables_dir, out, version=feed.posts_by_time())
+    written_at = F.timestamp_micros(F.col("version")[0]).alias("written_at")
+    return message_store.read_messages(spark, path).select("id", "source", written_at, *message_store.FIELDS[1:])

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from chatlake import schemas
 from chatlake.operators import content, extract, stats, store
-from chatlake.sources import sinks, storage, tables
+from chatlake.sources import message_store, sinks, storage, tables
 
 TOP_POSTERS_BOARD = "top25_posters"
 
@@ -155,6 +155,52 @@ def read_backfilled(spark: SparkSession, out: str) -> DataFrame:
     return stored.select(*BACKFILL_COLUMNS)
 
 
+def _load_transcripts(parsed: DataFrame, cut_short: DataFrame, path: str, batch: str) -> DataFrame:
+    """Quarantine rejected pages, report those whose markers were miscounted, and return the rest's messages."""
+    _, rejects = extract.split_rejects(parsed)
+    rejects = rejects.unionByName(cut_short.select("seq", "url", "error"))
+    message_store.write_report(rejects, path, "rejects", batch)
+    message_store.write_report(extract.audit_extraction(parsed), path, "audit", batch)
+    return extract.extract_messages(parsed)
+
+
+def load_captures(pages: DataFrame, path: str, batch: str) -> None:
+    """Load captured transcript pages into the message store at ``path``, each message dated by its capture.
+
+    Captures that are cut short, have no time or cannot be read go to the
+    table ``rejects`` beside the messages (url, seq, error).
+    """
+    captures = pages.where(extract.is_transcript()).dropDuplicates(["seq"])
+    error = F.when(F.col("captured_at").isNull(), "capture has no time").when(~extract.is_complete(), "page is cut short")
+    captures = captures.withColumn("error", error)
+    parsed = storage.cut_lineage(extract.parse_transcript_pages(captures.where("error is null")))
+    messages = _load_transcripts(parsed, captures.where("error is not null"), path, batch)
+    dated = messages.join(captures.select("seq", F.unix_micros("captured_at").alias("at")), "seq")
+    version = F.array(F.col("at"), F.lit(1).cast("bigint"), F.col("seq"), F.col("pos").cast("bigint"))
+    message_store.write_messages(dated.withColumn("version", version).withColumn("source", F.lit("page")), path, batch)
+
+
+def load_saved_pages(spark: SparkSession, folder: str, path: str, batch: str = "saved") -> None:
+    """Load every transcript page saved as ``<number>.html`` anywhere under ``folder`` into the message store at ``path``.
+
+    Of several files with a message, the one with the highest number counts. A
+    file that is cut short or cannot be read is rejected whole, and the load goes
+    on; ``rejects`` and ``audit`` (files whose message markers were miscounted)
+    are kept beside the messages.
+    """
+    files = tables.read_page_files(spark, folder).withColumn("error", F.when(~extract.is_complete(), "page is cut short"))
+    parsed = storage.cut_lineage(extract.parse_transcripts(files.where("error is null"), F.lit(False)))
+    messages = _load_transcripts(parsed, files.where("error is not null"), path, batch)
+    version = F.array(F.col("seq"), F.xxhash64("url"), F.col("pos").cast("bigint"))
+    message_store.write_messages(messages.withColumn("version", version).withColumn("source", F.lit("file")), path, batch)
+
+
+def read_saved_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The store that ``load_saved_pages`` fills, with the number of the file that each message is from."""
+    stored = message_store.read_messages(spark, path)
+    return stored.select("id", F.col("version")[0].alias("file_number"), *message_store.FIELDS[1:])
+
+
 def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the archive of captured pages into a fresh store and read the store back."""
     out = storage.fresh_dir(spark, "backfill")
@@ -191,12 +237,17 @@ def load_months(pages: DataFrame, out: str) -> None:
     """Load transcript captures into the store under ``out``, in one run per UTC month of capture.
 
     The store lasts: months that earlier calls loaded stay, and loading one
-    again changes nothing.
+    again changes nothing. Captures without a time are rejected, as batch 0.
     """
-    captures = pages.where(extract.is_transcript()).withColumn("month", _month(F.col("captured_at")))
-    months = sorted(row["month"] for row in captures.select("month").distinct().collect())
-    for month in months:
-        backfill(captures.where(F.col("month") == month), out, batch_id=month, complete_only=True)
+    captures = pages.where(extract.is_transcript())
+    undated = captures.where("captured_at is null").select("seq", "url", F.lit("capture has no time").alias("error"))
+    sinks.write_batch(undated, f"{out}/rejects", 0)
+    months = captures.where("captured_at is not null").select(F.trunc("captured_at", "month").alias("month")).distinct()
+    for first in sorted(row["month"] for row in months.collect()):
+        start = F.lit(first).cast("timestamp")
+        end = F.add_months(F.lit(first), 1).cast("timestamp")
+        in_month = (F.col("captured_at") >= start) & (F.col("captured_at") < end)
+        backfill(captures.where(in_month), out, batch_id=first.year * 100 + first.month, complete_only=True)
 
 
 def _month(time) -> "F.Column":
@@ -207,7 +258,7 @@ def _month(time) -> "F.Column":
 def monthly_report(pages: DataFrame, out: str) -> DataFrame:
     """What each month's run added to the store under ``out``, replaced there and rejected."""
     spark = pages.sparkSession
-    captures = pages.where(extract.is_transcript()).groupBy(_month(F.col("captured_at")).alias("batch_id")).agg(F.count("*").alias("captures"))
+    captures = pages.where(extract.is_transcript() & F.col("captured_at").isNotNull()).groupBy(_month(F.col("captured_at")).alias("batch_id")).agg(F.count("*").alias("captures"))
     rejects = spark.read.schema("seq bigint, batch_id bigint").parquet(f"{out}/rejects").groupBy("batch_id").agg(F.count("*").alias("rejected"))
     # A run writes each message id once; the first run that did so added it.
     written = spark.read.schema("id bigint, batch_id bigint").parquet(f"{out}/messages")

@@ -16,14 +16,13 @@ the feed into batches, any restart, and repeated or late frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chatlake import schemas
-from chatlake.operators import events, extract, stats
-from chatlake.sources import sinks
+from chatlake.operators import events, stats
+from chatlake.sources import message_store, sinks
 
 # Default trigger of a long-running feed job (the feed is polled every few seconds).
 DEFAULT_INTERVAL = "3 seconds"
@@ -91,61 +90,42 @@ def read_activity_table(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ posted messages
 
-POSTED_COLUMNS = [
-    "id",
-    "content",
-    "owner_user_id",
-    "owner_user_name",
-    "parent_message_id",
-    "edited",
-    "edits",
-    "stars",
-    "starred",
-    "starred_by_you",
-    "pinned",
-    "pins",
-]
-
-
-def _posted_with_order(frames: DataFrame) -> DataFrame:
-    ev = events.wire_events(frames, dedupe=False).where(
-        (F.col("event_type") == events.POSTED) & F.col("message_id").isNotNull()
-    )
-    posts = events.latest_posts(ev)
-    return events.posted_rows(posts).join(
-        posts.select(F.col("message_id").alias("id"), F.col("post_order.seq").alias("seq"), F.col("post_order.pos").alias("pos")),
-        "id",
-    )
 
+def posts_in_order() -> Column:
+    """Version of a post in a store where posts replace all else, by their place in the feed."""
+    return F.array(F.lit(1).cast("bigint"), F.col("seq"), F.col("pos").cast("bigint"))
 
-def start_ingest_posts(
-    spark: SparkSession, frames_path: str, out: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Store each posted message by id; later edits and deletes never reach the store."""
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        sinks.upsert_keyed(_posted_with_order(batch), out, key="id", batch_id=epoch_id, order=["seq", "pos"])
+def posts_by_time() -> Column:
+    """Version of a post in a store of dated writes, where a page captured at the same moment wins."""
+    return F.array(F.unix_micros("received_at"), F.lit(0).cast("bigint"), F.col("seq"), F.col("pos").cast("bigint"))
 
-    return _start(read_frames(spark, frames_path), handle, checkpoint, _trigger(available_now), None)
 
+def posted_writes(frames: DataFrame, version: Column) -> DataFrame:
+    """Every posted message of ``frames`` as a write to the message store."""
+    posted = events.wire_events(frames, dedupe=False).where(
+        (F.col("event_type") == events.POSTED) & F.col("message_id").isNotNull()
+    )
+    received = frames.select("seq", "received_at").distinct()
+    return events.posted_rows(posted.join(received, "seq"), version.alias("version"), F.lit("feed").alias("source"))
 
-POSTED_TABLE = T.StructType(
-    [f for f in extract.MESSAGE_ROW.fields if f.name in POSTED_COLUMNS]
-    + [T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType())]
-)
 
+def start_ingest_posts(
+    spark: SparkSession, frames_path: str, store: str, checkpoint: str, version: Column | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Store each posted message by id in the message store at ``store``; later edits and deletes never reach it.
 
-def read_posted(spark: SparkSession, out: str) -> DataFrame:
-    """Per message id, the posted document from the largest (seq, pos) across all batches."""
-    rows = sinks.read_keyed(spark, out, key="id", schema=POSTED_TABLE, order=["seq", "pos"])
-    return rows.select(*POSTED_COLUMNS, "seq", "pos")
+    Batches are named by the stream's own identity, which lasts as long as its
+    checkpoint. A stream with a new checkpoint thus overwrites nothing.
+    """
+    version = posts_in_order() if version is None else version
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        message_store.write_messages(posted_writes(batch, version), store, f"feed-{stream}-{epoch_id}")
 
-def store_after_ingest(current: DataFrame, posted: DataFrame) -> DataFrame:
-    """The message store with posted feed messages replacing stored ones by id."""
-    fresh = posted.select(*POSTED_COLUMNS)
-    kept = current.select(*POSTED_COLUMNS).join(fresh.select("id"), "id", "left_anti")
-    return fresh.unionByName(kept)
+    return _start(read_frames(spark, frames_path, max_files_per_trigger), handle, checkpoint, _trigger(available_now), None)
 
 
 # -------------------------------------------------------------- message state

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chatlake.operators import events
-from chatlake.sources import tables
+from chatlake.sources import message_store, tables
 from chatlake.streaming import feed
 
 
@@ -42,7 +42,7 @@ def test_ingest_and_board_equal_batch(spark, sf_small):
     landing = f"{work}/landing"
     _land(frames, landing, 3)
     feed.start_ingest_posts(spark, landing, f"{work}/posted", f"{work}/c1").awaitTermination()
-    posted = feed.read_posted(spark, f"{work}/posted").select(*feed.POSTED_COLUMNS)
+    posted = message_store.read_messages(spark, f"{work}/posted").select(*message_store.FIELDS)
     assert _rows(posted) == _rows(events.posted_documents(frames))
     feed.start_live_posters(spark, landing, f"{work}/posters", f"{work}/c2").awaitTermination()
     from chatlake.operators import stats
