@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.operators.partitioning import join_attributes
 from chatlake.operators.store import latest_by_key
 
 
@@ -261,14 +262,15 @@ def room_directory(rooms: DataFrame) -> DataFrame:
 def with_users_and_rooms(state: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
     """Message state with owner profile and room attributes (NULL without a match).
 
-    Plain left equi-joins: AQE broadcasts a dimension only when its measured
-    size is under the broadcast threshold, and shuffles otherwise.
+    Messages of one busy owner or room, and those without either, are spread
+    over many tasks.
     """
     u = users.select(
-        F.col("user_id").alias("u_id"), F.col("name").alias("owner_name"), F.col("reputation").alias("owner_reputation")
+        F.col("user_id").alias("owner_user_id"), F.col("name").alias("owner_name"), F.col("reputation").alias("owner_reputation")
     )
-    r = rooms.select(F.col("room_id").alias("r_id"), F.col("name").alias("room_name"), "parent_site_name")
-    joined = state.join(u, state.owner_user_id == u.u_id, "left").join(r, F.col("room_id") == r.r_id, "left")
+    r = rooms.select("room_id", F.col("name").alias("room_name"), "parent_site_name")
+    keys = state.select("id", "owner_user_id", "room_id")
+    joined = join_attributes(join_attributes(keys, u, "owner_user_id", "id"), r, "room_id", "id")
     return joined.select("id", "owner_user_id", "owner_name", "owner_reputation", "room_id", "room_name", "parent_site_name")
 
 

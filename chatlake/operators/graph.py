@@ -29,9 +29,10 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     nodes = messages.select("id", "parent_message_id")
     ids = nodes.select(F.col("id").alias("pid"))
     # Parent is followed only when it is itself a message (left join on the parent id).
-    linked = nodes.join(ids, nodes.parent_message_id == ids.pid, "left").select(
-        "id", F.col("pid").alias("anc")
-    )
+    # Messages without a parent stay out of the join, where their keys would all meet in one task.
+    replies = nodes.where("parent_message_id is not null").join(ids, F.col("parent_message_id") == F.col("pid"), "left")
+    others = nodes.where("parent_message_id is null").select("id", F.col("parent_message_id").alias("anc"))
+    linked = replies.select("id", F.col("pid").alias("anc")).unionByName(others)
     state = linked.select(
         "id",
         "anc",

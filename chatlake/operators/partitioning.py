@@ -1,8 +1,12 @@
-"""Partition layout helpers for CPU-heavy row work (HTML and JSON parsing)."""
+"""Partition layout helpers: heavy row work, and joins where one key has many rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Parts that the rows of one key are dealt to.
+PARTS = 32
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -19,3 +23,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def join_attributes(rows: DataFrame, attributes: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join of ``rows`` with ``attributes``, which has one row for each ``key``.
+
+    The rows of a key, and those without one, are dealt to ``PARTS`` parts by
+    the column ``spread_by``, and the attributes are repeated for each part. So
+    a busy key never fills one task. Meant for attributes much smaller than the
+    rows.
+    """
+    dealt = rows.withColumn("key_part", F.pmod(F.hash(spread_by), F.lit(PARTS)))
+    repeated = attributes.withColumn("key_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(repeated, [key, "key_part"], "left").drop("key_part")

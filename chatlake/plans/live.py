@@ -1,6 +1,6 @@
-"""Streaming jobs run over a folder of tables: the feed table is read as a stream.
+"""Streaming jobs run over a folder of tables: the feed or the captured pages are read as a stream.
 
-Each job follows the feed to the end of the landed frames and returns the table
+Each job follows its table to the end of what has landed and returns the table
 it keeps. With ``out``, a folder that lasts, the next run goes on where the last
 one stopped, also in another session; without it, every run starts anew in a
 folder of its own under the shared checkpoint root.
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.plans.loads import load_captures
-from chatlake.sources import message_store, storage, tables
-from chatlake.streaming import feed
+from chatlake.sources import message_store, sinks, storage, tables
+from chatlake.streaming import crawl, feed
 
 
-def _run(start, spark: SparkSession, tables_dir: str, out: str, **options) -> str:
-    """Run a stream to the end of the feed; returns the folder of its table."""
-    frames = tables.table_path(tables_dir, "activity_frames")
-    start(spark, frames, f"{out}/table", f"{out}/checkpoint", **options).awaitTermination()
+def _run(start, spark: SparkSession, tables_dir: str, out: str, table: str = "activity_frames", **options) -> str:
+    """Run a stream to the end of ``table``; returns the folder of what it keeps."""
+    start(spark, tables.table_path(tables_dir, table), f"{out}/table", f"{out}/checkpoint", **options).awaitTermination()
     return f"{out}/table"
 
 
@@ -66,3 +65,10 @@ def shared_message_store(spark: SparkSession, tables_dir: str, out: str | None =
     path = _run(feed.start_ingest_posts, spark, tables_dir, out, version=feed.posts_by_time())
     written_at = F.timestamp_micros(F.col("version")[0]).alias("written_at")
     return message_store.read_messages(spark, path).select("id", "source", written_at, *message_store.FIELDS[1:])
+
+
+def crawl_progress(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Follow new page captures and report the crawl day by day; ``table/waiting`` lists the pages still to be crawled."""
+    path = _run(crawl.start_crawl_progress, spark, tables_dir, out or storage.fresh_dir(spark, "crawl"), table="page_captures")
+    sinks.write_batch(crawl.waiting_pages(spark, path), f"{path}/waiting", 0)
+    return crawl.crawl_progress(spark, path)
