@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.texts import pieces_from_all_over
+
 
 def first_by_hash(labels: DataFrame, label_col: str, per_class: tuple[int, int]) -> DataFrame:
     """``id`` and ``label`` of at most so many rows with label 0 and 1 as ``per_class`` says.
@@ -22,14 +24,14 @@ def first_by_hash(labels: DataFrame, label_col: str, per_class: tuple[int, int])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_class: tuple[int, int], chars: int) -> dict[int, list[str]]:
-    """For labels 0 and 1, the texts of at most so many labelled documents as ``per_class`` says, ``chars`` characters of each.
+    """For labels 0 and 1, the texts of at most so many labelled documents as ``per_class`` says, ``chars`` characters from all over each.
 
     ``labels`` and ``docs`` share the column ``id``. Documents are chosen by
     hash from the labels alone, so that no text is shuffled.
     """
     chosen = first_by_hash(labels, label_col, per_class)
     rows = (
-        docs.join(F.broadcast(chosen), "id").select("label", "id", F.substring("text", 1, chars).alias("text"))
+        docs.join(F.broadcast(chosen), "id").select("label", "id", pieces_from_all_over(F.col("text"), chars).alias("text"))
         .where("text <> ''").collect()
     )
     rows.sort()

@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Labelled text that is learned for each language: so many documents, so many characters of each.
+from chatlake.llm.texts import pieces_from_all_over
+
+# Labelled text that is learned for each language: so many documents, so many characters from all over each.
 SAMPLE_DOCS = 128
 SAMPLE_CHARS = 400
 UNKNOWN = "und"
@@ -136,7 +138,7 @@ def identify_language(
     """Predict the language of every text, learning from rows where ``labelled`` holds.
 
     What is learned is bounded: ``sample_docs`` documents of each language,
-    chosen by hash, and ``sample_chars`` characters of each. Returns ``id``,
+    chosen by hash, and ``sample_chars`` characters from all over each. Returns ``id``,
     ``lang_pred`` and ``score`` (the share of the runner-up in the two lowest
     costs: 0.5 for a tie, towards 1 for a clear case). Texts that are null or
     have no letter get ``und`` and score 0, as does every text when there is
@@ -148,7 +150,7 @@ def identify_language(
         docs.where(labelled & F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
         .select(
             F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("rank_key"),
-            F.substring(text_col, 1, sample_chars).alias("part"),
+            pieces_from_all_over(F.col(text_col), sample_chars).alias("part"),
         )
         .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= sample_docs)
         .groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("part")), "\n").alias("text"))

@@ -22,14 +22,14 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlake.llm.byte_bpe import SPLIT_PATTERN, load_vocabulary
 from chatlake.sources.storage import cut_lineage
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 PIECES_PER_BUCKET = 100_000
 
-# How the vocabulary's tokenizer splits text before it merges bytes, and its one special token.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's one special token.
 END_OF_TEXT = {"<|endoftext|>": 50256}
 
 
@@ -41,15 +41,24 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
+def _token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of a text of any kind; the string of the special token stands for its id."""
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # this library gives up on runs of about a million blanks
+        [(special, number)], bpe = END_OF_TEXT.items(), load_vocabulary(path)
+        parts = [np.frombuffer(bpe.encode(part), dtype="<u4") for part in text.split(special)]
+        return np.concatenate([parts[0], *(np.append(number, part) for part in parts[1:])])
+
+
 def _cut(path: str, most: int):
     """Task that turns documents into pieces of at most ``most`` ids."""
 
     def run(batches):
-        tokenizer = load_tokenizer(path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(_token_ids(path, text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                 for start in range(0, len(ids), most):
                     piece = ids[start : start + most]
                     rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))

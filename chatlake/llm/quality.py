@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, score_rows, train_dictionary
 
-# What is learned from: bad and good documents, and characters of each.
+# What is learned from: bad and good documents, and characters from all over each.
 SAMPLE_DOCS = (4000, 4000)
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 65536

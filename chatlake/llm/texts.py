@@ -13,3 +13,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, _UPPER, _LOWER)
     )
+
+
+def pieces_from_all_over(text: Column, chars: int, pieces: int = 8) -> Column:
+    """``text`` if it has at most ``chars`` characters, else as many in pieces at equal distances, its first and last ones included."""
+    size = chars // pieces
+    step = (F.length(text) - size) / (pieces - 1)
+    cut = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) > chars, F.array_join(cut, "\n")).otherwise(text)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.compression import compressor, fit_probability, labelled_sample, probability, score_rows, train_dictionary
 
-# What is learned from: ordinary and toxic documents, and characters of each. Many ordinary ones show
+# What is learned from: ordinary and toxic documents, and characters from all over each. Many ordinary ones show
 # that what a few toxic documents share is no accident.
 SAMPLE_DOCS = (4000, 2000)
 SAMPLE_CHARS = 4000

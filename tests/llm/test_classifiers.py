@@ -6,9 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake.llm.compression import first_by_hash
+from chatlake.llm.language_id import identify_language
 from chatlake.llm.quality import score_quality
+from chatlake.llm.texts import pieces_from_all_over
 from chatlake.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.samples import documents, words
 
@@ -71,3 +74,24 @@ def test_odd_rows_have_scores(spark, score, label):
         assert len(found) == 6 and all(0 <= s <= 1 for s in found.values())
         assert found[1] == found[6] and found[2] == found[3]
         assert score(docs.limit(0), labels).count() == 0
+
+
+def test_labelled_texts_count_from_start_to_end(spark):
+    """Only the last words of these made-up texts tell what they are."""
+    rng = random.Random(13)
+    filler = words(rng, 1500)
+    good = lambda n: [f"{filler} {words(rng, 60, 'mnopq')}" for _ in range(n)]
+    bad = lambda n: [f"{filler} {words(rng, 60, 'vwxyz')}" for _ in range(n)]
+    docs = documents(spark, good(60) + bad(60) + [words(rng, 60, "mnopq"), words(rng, 60, "vwxyz")])
+    labels = spark.range(1, 121).selectExpr("id AS doc_id", "cast(id <= 60 AS int) AS quality")
+    found = {r["document"]["doc_id"]: r["score"] for r in score_quality(docs, labels).collect()}
+    assert found[121] > 0.5 > found[122]
+    langs = spark.createDataFrame([(i, "aa" if i <= 60 else "bb") for i in range(1, 121)], "doc_id long, own string")
+    told = identify_language(docs.join(langs, "doc_id", "left"), F.col("own").isNotNull(), lang_col="own")
+    assert {r["id"]: r["lang_pred"] for r in told.collect() if r["id"] > 120} == {121: "aa", 122: "bb"}
+
+
+def test_pieces_come_from_all_over_a_text(spark):
+    texts = ["abcdefghij" * 10, "short", "", None, "x" * 21]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(pieces_from_all_over(F.col("text"), 20, 4)).collect()
+    assert [r[0] for r in found] == ["abcde\nbcdef\ndefgh\nfghij", "short", "", None, "\n".join(["xxxxx"] * 4)]

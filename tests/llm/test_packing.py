@@ -17,7 +17,7 @@ from tests.llm.samples import documents, words
 def test_pieces_cover_every_document_and_never_overlap(spark):
     rng = random.Random(6)
     texts = [words(rng, rng.randint(1, 900)) for _ in range(150)] + ["same text"] * 40
-    texts += [None, "", "<|endoftext|>", "Ünïcode 語 \U0001f600 \n\n  x", "a" * 30_000, " " * 5000]
+    texts += [None, "", "<|endoftext|>", "Ünïcode 語 \U0001f600 \n\n  x", "a" * 30_000, " " * 5000, "a" + " " * 2_000_000 + "b<|endoftext|>c"]
     docs = documents(spark, texts)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], dtype="<u4") for i, t in enumerate(texts, 1)}
