@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlake import schemas
-from chatlake.operators import content, extract, stats, store
+from chatlake.operators import content, extract, privacy, stats, store
 from chatlake.sources import message_store, sinks, storage, tables
 
 TOP_POSTERS_BOARD = "top25_posters"
@@ -41,6 +41,34 @@ def upsert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_store(spark, path)
 
 
+# Users who asked to be erased from this archive.
+ERASED_USERS = [7, 1000002, 1000009]
+
+
+def write_erased_store(docs: DataFrame, path: str, users: list[int]) -> None:
+    """Write the current messages of ``docs`` anew to the store at ``path``, without a trace of ``users``.
+
+    Earlier versions are not copied, so no file of the new store holds what was
+    erased; delete the old store once readers have moved. The ids stay beside
+    the messages for ``load_into_erased_store``.
+    """
+    docs.sparkSession.createDataFrame([(user,) for user in users], "user_id bigint").write.parquet(f"{path}/erased")
+    write_message_store(privacy.erase_users(store.current_messages(docs), users), f"{path}/messages")
+
+
+def load_into_erased_store(docs: DataFrame, path: str) -> None:
+    """Add loads to a store that ``write_erased_store`` made; users erased from it don't come back."""
+    users = [row["user_id"] for row in docs.sparkSession.read.parquet(f"{path}/erased").collect()]
+    write_message_store(privacy.erase_users(docs, users), f"{path}/messages")
+
+
+def erase_users(spark: SparkSession, tables_dir: str, users: list[int] | None = None) -> DataFrame:
+    """Write the message store anew without ``users`` and read it back."""
+    path = storage.fresh_dir(spark, "erased_store")
+    write_erased_store(tables.message_docs(spark, tables_dir), path, ERASED_USERS if users is None else users)
+    return read_message_store(spark, f"{path}/messages").select(*schemas.MESSAGE_FIELD_NAMES)
+
+
 ARCHIVE_COLUMNS = ["seq", "url", "entity_id", "captured_at", "body"]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlake import schemas
-from chatlake.operators import events
+from chatlake.operators import conversations, events
 from chatlake.plans import live, loads
 from chatlake.sources import message_store, tables
 from chatlake.streaming import feed
@@ -147,3 +147,32 @@ def test_one_odd_element_never_costs_another(spark, tmp_path):
     table.write.parquet(str(tmp_path / "in"))
     feed.start_ingest_posts(spark, str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "checkpoint")).awaitTermination()
     assert {r["id"]: r["content"] for r in message_store.read_messages(spark, str(tmp_path / "store")).collect()} == {7: None, 8: '{"a": 1}'}
+
+
+def test_erased_users_leave_no_trace_and_do_not_come_back(spark, tmp_path):
+    blank = dict.fromkeys(schemas.MESSAGE_DOCS.names)
+
+    def docs(*rows):
+        made = [blank | {"load_id": 1, "load_seq": n, "id": n, "content": "text", "owner_user_id": 5, "owner_user_name": "eve"} | row for n, row in enumerate(rows, 1)]
+        return spark.createDataFrame([tuple(row.values()) for row in made], schemas.MESSAGE_DOCS)
+
+    first = docs({"id": 1, "owner_user_id": 9, "owner_user_name": "secret"}, {"id": 1, "owner_user_id": 9, "owner_user_name": "secret", "content": None},
+                 {"editor_user_id": 9, "editor_user_name": "secret"}, {"pinner_user_ids": [9, 5, 9, 6], "pinner_user_names": ["secret", "eve", "secret"]},
+                 {"pinner_user_ids": [9], "pinner_user_names": []})
+    store = str(tmp_path / "store")
+    loads.write_erased_store(first, store, [9])
+    loads.load_into_erased_store(docs({"id": 20, "load_id": 2, "load_seq": 90, "owner_user_id": 9, "owner_user_name": "secret"}), store)
+    found = {r["id"]: r for r in loads.read_message_store(spark, f"{store}/messages").collect()}
+    assert {i: (r["content"], r["owner_user_id"], r["owner_user_name"]) for i, r in found.items()} == {
+        1: (None, 0, "unknown"), 20: (None, 0, "unknown"), 3: ("text", 5, "eve"), 4: ("text", 5, "eve"), 5: ("text", 5, "eve")}
+    assert found[3]["editor_user_id"] is None and (found[4]["pinner_user_ids"], found[4]["pinner_user_names"]) == ([5, 6], ["eve"])
+    assert found[5]["pinner_user_ids"] == [] and found[3]["pinner_user_ids"] is None
+    assert "secret" not in repr(spark.read.parquet(f"{store}/messages").collect())
+
+
+def test_conversations_cross_midnight_and_rooms_without_a_name(spark):
+    at = lambda minutes: datetime(2024, 1, 1, 23, 0) + timedelta(minutes=minutes)
+    rows = [(1, 5, at(0), 7), (2, 5, at(30), 8), (3, 5, at(60), 7), (4, 5, at(91), None), (5, 5, at(91), 7), (6, None, at(0), None), (7, 5, None, 7), (8, 5, at(5000), 7)]
+    state = spark.createDataFrame(rows, "id long, room_id long, posted_at timestamp, owner_user_id long")
+    found = sorted(map(tuple, conversations.room_conversations(state).collect()), key=repr)
+    assert found == sorted([(5, at(0), at(60), 1, 3, 2), (5, at(91), at(91), 4, 2, 1), (5, at(5000), at(5000), 8, 1, 1), (None, at(0), at(0), 6, 1, 0)], key=repr)
