@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.operators import graph
@@ -45,9 +45,14 @@ def crawl_edges(links: DataFrame, kinds=("next", "pager")) -> DataFrame:
     return links.where(F.col("kind").isin(*kinds)).select("src", "dst").distinct()
 
 
+def page_day(url: Column) -> Column:
+    """The day page that an hour page belongs to; other urls as they are."""
+    return F.regexp_replace(url, "/[0-9]+-[0-9]+$", "")
+
+
 def reachable_pages(links: DataFrame, pages: DataFrame, site: str = SITE) -> DataFrame:
     """URLs a crawl from the landing pages visits over next and pager links, with hops."""
-    return graph.multi_source_hops(crawl_edges(links), landing_seeds(pages, site))
+    return graph.hops_by_region(crawl_edges(links), landing_seeds(pages, site), page_day)
 
 
 def crawl_backlog(links: DataFrame, pages: DataFrame, site: str = SITE) -> DataFrame:

@@ -11,7 +11,9 @@ executor resume from the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.sources.storage import cut_lineage
@@ -69,13 +71,13 @@ def split_single_successor(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(edges of sources with exactly one successor, all other edges)."""
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     tagged = edges.join(degree, "src")
-    single = tagged.where(F.col("out_degree") == 1).select("src", "dst")
-    other = tagged.where(F.col("out_degree") > 1).select("src", "dst")
+    single = tagged.where(F.col("out_degree") == 1).drop("out_degree")
+    other = tagged.where(F.col("out_degree") > 1).drop("out_degree")
     return single, other
 
 
 class JumpTables:
-    """Lazily built tables J_k mapping a url to its 2^k-th successor.
+    """Lazily built tables J_k mapping a url to its 2^k-th successor and the hops to it.
 
     J_0 is the single-successor edge table; J_{k+1} = J_k composed with
     itself (one self-join). A level is built only when a walk needs it, and
@@ -85,7 +87,7 @@ class JumpTables:
     """
 
     def __init__(self, single: DataFrame, max_steps):
-        self.tables = [cut_lineage(single.select("src", "dst"))]
+        self.tables = [cut_lineage(single.select("src", "dst", "hops"))]
         self._max_steps = max_steps
         self.empty = self.tables[0].limit(1).count() == 0
         self.ended = self.empty
@@ -111,7 +113,9 @@ class JumpTables:
             a = self.tables[-1].alias("a")
             b = self.tables[-1].alias("b")
             nxt = cut_lineage(
-                a.join(b, F.col("a.dst") == F.col("b.src")).select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+                a.join(b, F.col("a.dst") == F.col("b.src")).select(
+                    F.col("a.src").alias("src"), F.col("b.dst").alias("dst"), (F.col("a.hops") + F.col("b.hops")).alias("hops")
+                )
             )
             if bounded and nxt.limit(1).count() == 0:
                 self.ended = True
@@ -120,28 +124,32 @@ class JumpTables:
         return self.tables[k]
 
 
+def _advance(known: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
+    """Where each known url's edges lead to, with the position there."""
+    return known.alias("k").join(edges.alias("e"), F.col("k.url") == F.col("e.src")).select(
+        *[F.col(f"k.{g}").alias(g) for g in group], F.col("e.dst").alias("url"), (F.col("k.position") + F.col("e.hops")).alias("position")
+    )
+
+
 def chain_walk(tables: JumpTables, starts: DataFrame, group: list[str], one_start_per_group: bool = False) -> DataFrame:
     """Least ``position`` per (group, url) reachable from ``starts`` along the jump tables.
 
-    ``starts`` holds group columns, url and a starting position. Level k
-    moves every known url 2^k steps ahead, so after level k every url within
-    2^(k+1) - 1 steps of a start is known with its least position. With one
-    start per group the walk also ends at the first level that finds no new
-    url: the start's path has then ended or closed a cycle.
+    ``starts`` holds group columns, url and a starting position, and is read
+    several times. Level k moves every known url 2^k steps ahead, so after
+    level k every url within 2^(k+1) - 1 steps of a start is known with its
+    least position. With one start per group the walk also ends at the first
+    level that finds no new url: the start's path has then ended or closed a
+    cycle.
     """
     keys = group + ["url"]
-    known = cut_lineage(starts.groupBy(*keys).agg(F.min("position").alias("position")))
+    known = starts
     size = known.count() if one_start_per_group else None
     k = 0
     while True:
         table = tables.get(k, bounded=not one_start_per_group)
         if table is None:
             return known
-        j = table.alias("j")
-        ahead = known.alias("k").join(j, F.col("k.url") == F.col("j.src")).select(
-            *[F.col(f"k.{g}").alias(g) for g in group], F.col("j.dst").alias("url"), (F.col("k.position") + (1 << k)).alias("position")
-        )
-        known = known.unionByName(ahead).groupBy(*keys).agg(F.min("position").alias("position"))
+        known = known.unionByName(_advance(known, table, group)).groupBy(*keys).agg(F.min("position").alias("position"))
         if one_start_per_group:
             known = cut_lineage(known)
             now = known.count()
@@ -166,57 +174,76 @@ def chain_positions(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     doubling, the others by relaxation rounds (see ``shortest_hops``).
     """
     starts = seeds.select("seed", F.col("seed").alias("url")).distinct()
-    return shortest_hops(edges, starts, group=["seed"], one_start_per_group=True)
+    return shortest_hops(edges.withColumn("hops", F.lit(1)), starts, group=["seed"], one_start_per_group=True)
+
+
+def _improve(dist: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """``dist`` with the positions of ``found`` where these are less; ``fresh`` marks such rows."""
+    rows = dist.select(*keys, "position", F.col("position").alias("old")).unionByName(found, allowMissingColumns=True)
+    best = rows.groupBy(*keys).agg(F.min("position").alias("position"), F.min("old").alias("old"))
+    return cut_lineage(best.select(*keys, "position", (F.col("old").isNull() | (F.col("position") < F.col("old"))).alias("fresh")))
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, group: list[str], one_start_per_group: bool = False) -> DataFrame:
-    """Least number of edges from the starts of each group to every reachable url.
+    """Least number of hops from the starts of each group to every reachable url.
 
-    Edges out of urls with one successor form chains, walked in log-depth by
-    the jump tables. Edges out of urls with several successors (pager
-    links, for example) are relaxed one hop per round, each round followed
+    ``edges`` holds (src, dst, hops). Edges out of urls with one successor
+    form chains, walked in log-depth by the jump tables. Edges out of urls
+    with several successors are relaxed one hop per round, each round followed
     by a chain walk from the urls it improved, until no distance improves.
     The number of rounds is the number of branching hops a shortest path
-    needs, not its length.
+    needs, not its length; ``hops_by_region`` takes most of them out first.
     """
-    edges = cut_lineage(edges.select("src", "dst").distinct())
+    edges = cut_lineage(edges.groupBy("src", "dst").agg(F.min("hops").alias("hops")))
     single, other = split_single_successor(edges)
     other = cut_lineage(other)
     tables = JumpTables(single, lambda: _node_count(edges))
     keys = group + ["url"]
-    dist = chain_walk(tables, starts.select(*keys, F.lit(0).alias("position")), group, one_start_per_group=one_start_per_group)
-    frontier = dist
+    starts = cut_lineage(starts.select(*keys).distinct().withColumn("position", F.lit(0)))
+    dist = frontier = chain_walk(tables, starts, group, one_start_per_group=one_start_per_group)
+    if other.limit(1).count() == 0:
+        return dist
     while True:
-        f = frontier.alias("f")
-        o = other.alias("o")
-        hop = f.join(o, F.col("f.url") == F.col("o.src")).select(
-            *[F.col(f"f.{g}").alias(g) for g in group], F.col("o.dst").alias("url"), (F.col("f.position") + 1).alias("position")
-        )
-        hop = hop.groupBy(*keys).agg(F.min("position").alias("position"))
-        current = dist.select(*keys, F.col("position").alias("old"))
-        improved = cut_lineage(
-            hop.join(current, keys, "left")
-            .where(F.col("old").isNull() | (F.col("position") < F.col("old")))
-            .select(*keys, "position")
-        )
+        relaxed = _improve(dist, _advance(frontier, other, group), keys)
+        improved = relaxed.where("fresh").drop("fresh")
         if improved.limit(1).count() == 0:
-            return dist
-        walked = chain_walk(tables, improved, group)
-        walked = walked.select(*keys, "position")
-        merged = cut_lineage(dist.unionByName(walked).groupBy(*keys).agg(F.min("position").alias("position")))
-        before = dist.select(*keys, F.col("position").alias("old"))
-        frontier = cut_lineage(
-            merged.join(before, keys, "left")
-            .where(F.col("old").isNull() | (F.col("position") < F.col("old")))
-            .select(*keys, "position")
-        )
-        dist = merged
+            return relaxed.drop("fresh")
+        # Also urls that the relaxation itself improved can branch.
+        walked = _improve(dist, chain_walk(tables, improved, group), keys)
+        dist, frontier = walked.drop("fresh"), walked.where("fresh").drop("fresh")
 
 
 def multi_source_hops(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(url, hops): least number of edges from any seed url to each reachable url."""
     starts = seeds.select(F.col("seed").alias("url")).distinct()
-    return shortest_hops(edges, starts, group=[]).select("url", F.col("position").alias("hops"))
+    return shortest_hops(edges.withColumn("hops", F.lit(1)), starts, group=[]).select("url", F.col("position").alias("hops"))
+
+
+def hops_by_region(edges: DataFrame, seeds: DataFrame, region: Callable[[Column], Column]) -> DataFrame:
+    """The result of ``multi_source_hops``, found by contracting each region of urls.
+
+    ``region`` names the region of a url: a small set of pages that link to
+    each other, like the hour pages of one day. Regions are first walked by
+    themselves, all at once, from every url where a path can enter them. A
+    region then shrinks to edges from its entries straight to the entries of
+    others. Where each region leads on to one other, these form plain chains,
+    so the number of rounds grows with the logarithm of the number of regions,
+    however much their pages branch. Right for any choice of regions; those
+    with many entries and many pages cost their product.
+    """
+    edges = cut_lineage(edges.select("src", "dst").distinct())
+    same = region(F.col("src")) == region(F.col("dst"))
+    inside, across = edges.where(same & (F.col("src") != F.col("dst"))), edges.where(~same)
+    entries = seeds.select(F.col("seed").alias("entry")).union(across.select("dst")).distinct()
+    within = cut_lineage(
+        shortest_hops(inside.withColumn("hops", F.lit(1)), entries.withColumn("url", F.col("entry")), group=["entry"])
+    )
+    onward = within.join(across, F.col("url") == F.col("src")).select(
+        F.col("entry").alias("src"), "dst", (F.col("position") + 1).alias("hops")
+    )
+    entered = shortest_hops(onward, seeds.select(F.col("seed").alias("url")), group=[])
+    entered = entered.select(F.col("url").alias("entry"), F.col("position").alias("before"))
+    return within.join(entered, "entry").groupBy("url").agg(F.min(F.col("before") + F.col("position")).alias("hops"))
 
 
 def thread_stats(messages: DataFrame, threads: DataFrame) -> DataFrame:

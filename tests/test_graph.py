@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 
 from chatlake.operators import graph
+from chatlake.operators.crawl import page_day
 
 
 def bfs(edges, seeds):
@@ -81,6 +82,36 @@ def test_multi_source_hops_with_pager_cliques(spark):
     assert got == want
 
 
+def test_days_of_many_pages_need_few_rounds(spark, monkeypatch):
+    rounds = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+
+    def hops(days):
+        edges = [("r/5/1-2", "r/2"), ("r/3/0-1", "elsewhere"), ("elsewhere", "r/7/2-3")]
+        for day in range(days):
+            hours = [f"r/{day}/{h}-{h + 1}" for h in range(3)]
+            edges += [(a, b) for a in hours for b in hours]
+            edges += [(f"r/{day}", hours[0]), (hours[day % 3], f"r/{day + 1}")]
+        seeds = ["r/0", "r/6/1-2", "not linked"]
+        rounds.clear()
+        found = graph.hops_by_region(
+            spark.createDataFrame(edges, "src string, dst string"), spark.createDataFrame([(x,) for x in seeds], "seed string"), page_day
+        )
+        want = {}
+        for (_, url), d in bfs(edges, seeds).items():
+            want[url] = min(d, want.get(url, d))
+        assert {r.url: r.hops for r in found.collect()} == want
+        return len(rounds)
+
+    assert hops(80) <= hops(20) + 4
+
+
+def test_no_links_reach_only_the_seeds(spark):
+    edges, seeds = spark.createDataFrame([], "src string, dst string"), spark.createDataFrame([("a",), ("a",)], "seed string")
+    assert [tuple(r) for r in graph.hops_by_region(edges, seeds, page_day).collect()] == [("a", 0)]
+
+
 def test_thread_stats_match_python(spark, sf_medium):
     from chatlake.operators import store
     from chatlake.sources import tables
