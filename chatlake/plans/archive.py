@@ -112,3 +112,17 @@ def day_chain_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from chatlake.operators import crawl
 
     return crawl.day_chain_positions(_links(spark, tables_dir), _pages(spark, tables_dir))
+
+
+def monthly_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 words that set each month's messages apart from the rest of the archive."""
+    from chatlake.operators import vocabulary
+
+    return vocabulary.monthly_words(_pages(spark, tables_dir))
+
+
+def message_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten topics learned from the archive's messages, with their share of each room's."""
+    from chatlake.operators import vocabulary
+
+    return vocabulary.message_topics(_pages(spark, tables_dir))
