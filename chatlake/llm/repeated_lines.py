@@ -144,7 +144,8 @@ def drop_repeated_lines(
     )
     keys, uses = shared.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     is_common = F.col("n") * COMMON_LINES > F.lit(uses)
-    common = shared.where(is_common).toPandas()
+    common_lines = shared.where(is_common)
+    common = common_lines.toPandas()
     common_index = LineIndex.build(
         common["high"].to_numpy(np.int64).view(np.uint64), common["low"].to_numpy(np.int64).view(np.uint64),
         common["n"].to_numpy(np.int64), common["owner"].to_numpy(np.int64),
@@ -153,7 +154,9 @@ def drop_repeated_lines(
     shards = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_SHARD)
     shard = F.pmod("high", F.lit(shards)).alias("shard")
     index = shared.where(~is_common).select(shard, "*").groupBy("shard").applyInArrow(_build_shard, f"shard long, {_INDEX}")
-    probes = index.unionByName(hashes.select(shard, "*"), allowMissingColumns=True)
+    # Every task knows the common lines, so they aren't sent to a shard, which they would crowd.
+    rarer = hashes.join(F.broadcast(common_lines.select("high", "low")), ["high", "low"], "left_anti")
+    probes = index.unionByName(rarer.select(shard, "*"), allowMissingColumns=True)
     lost = (
         probes.repartition("shard").sortWithinPartitions("shard", F.col("id").asc_nulls_first())
         .mapInArrow(_probe, "id long, high long").groupBy("id").agg(F.collect_list("high").alias("lost"))
