@@ -28,7 +28,7 @@ from chatlake.sources.storage import cut_lineage
 
 WORDS = 5
 PERCENT = 80
-# Text whose shingles fill one fragment. Each document has a row in each fragment, so few large ones are best.
+# Text whose shingles fill one fragment. Each document has a row in each fragment that it has shingles of, so few large ones are best.
 BYTES_PER_FRAGMENT = 32 << 20
 MIN_FRAGMENTS = 16
 # Fragments of a candidate pair: few, as each is a row.
@@ -87,25 +87,40 @@ def shingle_hashes(text: bytes, words: int) -> np.ndarray:
     return np.unique(total)
 
 
+def _home(ids: np.ndarray, fragments: int) -> np.ndarray:
+    """The fragment that counts a document even if it has no shingle there."""
+    return (_mixed(ids.view(np.uint64)) % np.uint64(fragments)).astype(np.uint32)
+
+
+def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Binary array of the stretches of ``values`` between ``cuts``."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def _deal(words: int, fragments: int):
     """Task that deals the shingles of its documents to fragments of the global order."""
 
     def rows(ids, sets):
-        sizes = np.array([len(s) for s in sets])
+        ids = np.array(ids, dtype=np.int64)
         shingles = np.concatenate(sets)
-        fragment = ((shingles >> np.uint64(40)) * np.uint64(fragments)) >> np.uint64(24)
-        doc = np.repeat(np.arange(len(ids)), sizes)
-        order = np.argsort(fragment.astype(np.uint32), kind="stable")
-        cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
-        low, doc = shingles.astype(np.uint32)[order], doc[order]
-        out = []
-        for k, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            counts = np.bincount(doc[start:end], minlength=len(ids)).astype(np.int32)
-            held = np.arange(len(ids)) if k == 0 else np.flatnonzero(counts)  # fragment 0 knows every document
-            if len(held):
-                out.append((k, np.array(ids)[held].tobytes(), counts[held].tobytes(), low[start:end].tobytes()))
+        fragment = (((shingles >> np.uint64(40)) * np.uint64(fragments)) >> np.uint64(24)).astype(np.uint32)
+        doc = np.repeat(np.arange(len(ids)), [len(s) for s in sets])
+        order = np.argsort(fragment, kind="stable")
+        fragment, doc = fragment[order], doc[order]
+        # A stretch is what one document has in one fragment; each document also has an empty one at home.
+        starts = np.flatnonzero(np.r_[True, (fragment[1:] != fragment[:-1]) | (doc[1:] != doc[:-1])]) if len(doc) else np.zeros(0, dtype=np.int64)
+        places = np.r_[fragment[starts], _home(ids, fragments)]
+        holders = np.r_[ids[doc[starts]], ids]
+        counts = np.r_[np.diff(np.r_[starts, len(doc)]), np.zeros(len(ids), dtype=np.int64)].astype(np.int32)
+        by_place = np.argsort(places, kind="stable")
+        found, firsts = np.unique(places[by_place], return_index=True)
+        cuts = np.r_[firsts, len(places)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), [pa.int32()] + [pa.binary()] * 3, strict=True)],
+            [
+                pa.array(found.astype(np.int32)), _slices(holders[by_place], cuts), _slices(counts[by_place], cuts),
+                _slices(shingles.astype(np.uint32)[order], np.r_[np.searchsorted(fragment, found), len(fragment)]),
+            ],
             ["fragment", "ids", "counts", "shingles"],
         )
 
@@ -144,8 +159,7 @@ def _count_own(table: pa.Table) -> pa.Table:
     if not len(repeated):
         own[1:] = 1
     before = np.cumsum(own, out=own)[np.r_[0, np.cumsum(counts)]].astype(np.int64)
-    first = np.full(len(ids), int(table["fragment"][0].as_py() == 0))
-    return pa.table({"id": ids, "size": counts.astype(np.int64), "own": np.diff(before), "copies": first})
+    return pa.table({"id": ids, "size": counts.astype(np.int64), "own": np.diff(before), "copies": (counts == 0).astype(np.int64)})
 
 
 def _sets(words: int):

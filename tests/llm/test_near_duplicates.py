@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatlake.llm import near_duplicates as near
@@ -85,3 +86,17 @@ def test_components_match_union_find(spark):
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert {i: found.get(i, i) for i in ids} == union(links, ids)
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+@pytest.mark.parametrize("fragments", [1, 16, 300_000])
+def test_dealing_keeps_every_shingle_and_knows_every_document(fragments):
+    rng = random.Random(fragments)
+    texts = [b"", *(words(rng, rng.randint(1, 300)).encode() for _ in range(200))]
+    batch = pa.RecordBatch.from_pydict({"id": pa.array(range(-5, len(texts) - 5), pa.int64()), "text": pa.array(texts, pa.binary())})
+    dealt = pa.Table.from_batches(near._deal(5, fragments)([batch]))
+    assert len(set(dealt["fragment"].to_pylist())) == len(dealt) and max(dealt["fragment"].to_pylist()) < fragments
+    counted = pa.concat_tables(near._count_own(dealt.slice(row, 1)) for row in range(len(dealt))).group_by("id")
+    sums = counted.aggregate([("size", "sum"), ("copies", "sum")]).to_pylist()
+    assert {row["id"]: (row["size_sum"], row["copies_sum"]) for row in sums} == {
+        number - 5: (len(shingles(text.decode(), 5)), 1) for number, text in enumerate(texts)
+    }
