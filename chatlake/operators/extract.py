@@ -18,6 +18,9 @@ from chatlake.operators.partitioning import spread
 from chatlake.operators.store import latest_by_key
 from chatlake.sources.tables import SITE, url_path
 
+# Pages whose parsed rows a task holds at once.
+PAGES_AT_ONCE = 16
+
 MESSAGE_ROW = T.StructType(
     [
         T.StructField("pos", T.IntegerType()),
@@ -146,7 +149,11 @@ def _or_none(parse_page):
 
 
 def _arrow_mapper(parse_row, out_schema: T.StructType):
-    """Wrap a per-page function ``row dict -> row dict | None`` as a mapInArrow task."""
+    """Wrap a per-page function ``row dict -> row dict | None`` as a mapInArrow task.
+
+    Spark hands over thousands of pages at once. Their parsed rows take many
+    times the room of the pages, so only a few pages are held parsed at a time.
+    """
 
     def run(batches):
         import pyarrow as pa
@@ -155,14 +162,10 @@ def _arrow_mapper(parse_row, out_schema: T.StructType):
         arrow_schema = to_arrow_schema(out_schema)
         names = out_schema.names
         for batch in batches:
-            columns = batch.to_pydict()
-            keys = list(columns)
-            rows = []
-            for values in zip(*(columns[k] for k in keys)):
-                out = parse_row(dict(zip(keys, values)))
-                if out is not None:
-                    rows.append({n: out.get(n) for n in names})
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                parsed = map(parse_row, batch.slice(start, PAGES_AT_ONCE).to_pylist())
+                rows = [{n: out.get(n) for n in names} for out in parsed if out is not None]
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     return run
 

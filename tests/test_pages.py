@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql import types as T
+
 from chatlake.functions import pages
 from chatlake.operators import extract
 
@@ -121,3 +124,20 @@ def test_present_and_pingable_users(spark):
     assert present == [(1, 5, 0, 7, "bot"), (1, 5, 1, 8, "Zo\\u00eb")]
     ping = [tuple(r) for r in extract.extract_pingable_users(df).orderBy("pos").collect()]
     assert ping == [(2, 5, 0, 7, "bot"), (2, 5, 1, 8, "Zoë"), (2, 5, 2, None, None)]
+
+
+def test_few_pages_are_held_parsed_at_a_time():
+    taken = []
+
+    def parse_row(row):
+        taken.append(row["seq"])
+        return {"seq": row["seq"]} if row["seq"] % 10 else None
+
+    pages_in = pa.RecordBatch.from_pydict({"seq": list(range(1000))})
+    parsed = extract._arrow_mapper(parse_row, T.StructType([T.StructField("seq", T.LongType())]))(iter([pages_in]))
+    rows, held = [], []
+    for batch in parsed:
+        rows.extend(batch["seq"].to_pylist())
+        held.append(len(taken) - sum(held))
+    assert max(held) <= 16
+    assert rows == [seq for seq in range(1000) if seq % 10]
