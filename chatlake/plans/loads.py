@@ -7,6 +7,7 @@ gets its own folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,25 +152,28 @@ BACKFILL_COLUMNS = [
 def backfill(pages: DataFrame, out: str, batch_id: int = 0, complete_only: bool = False) -> dict:
     """Load captured transcript pages into a message store under ``out``.
 
-    Parses every capture once (written to the checkpoint folder, so the
-    three outputs do not parse again), writes rejected captures to
-    ``rejects``, marker-count mismatches to ``audit``, and upserts the
-    messages of accepted captures into ``messages`` by id (last capture
-    wins). Re-running the same batch rewrites the same partitions. With
-    ``complete_only``, captures that were cut short are rejected too.
+    Parses every capture once (kept on the executors' disks until the three
+    outputs are written), writes rejected captures to ``rejects``,
+    marker-count mismatches to ``audit``, and upserts the messages of accepted
+    captures into ``messages`` by id (last capture wins). Re-running the same
+    batch rewrites the same partitions. With ``complete_only``, captures that
+    were cut short are rejected too.
     """
     whole = pages.where(extract.is_complete()) if complete_only else pages
-    parsed = storage.cut_lineage(extract.parse_transcript_pages(whole))
-    accepted, rejects = extract.split_rejects(parsed)
-    if complete_only:
-        cut = pages.where(extract.is_transcript() & ~extract.is_complete())
-        rejects = rejects.unionByName(cut.select("seq", "url", F.lit("page is cut short").alias("error")))
-    sinks.write_batch(rejects, f"{out}/rejects", batch_id)
-    sinks.write_batch(extract.audit_extraction(parsed), f"{out}/audit", batch_id)
-    messages = extract.extract_messages(accepted)
-    sinks.upsert_keyed(
-        messages.select(*BACKFILL_COLUMNS, "seq", "pos"), f"{out}/messages", key="id", batch_id=batch_id, order=["seq", "pos"]
-    )
+    parsed = extract.parse_transcript_pages(whole).persist(StorageLevel.DISK_ONLY)
+    try:
+        accepted, rejects = extract.split_rejects(parsed)
+        if complete_only:
+            cut = pages.where(extract.is_transcript() & ~extract.is_complete())
+            rejects = rejects.unionByName(cut.select("seq", "url", F.lit("page is cut short").alias("error")))
+        sinks.write_batch(rejects, f"{out}/rejects", batch_id)
+        sinks.write_batch(extract.audit_extraction(parsed), f"{out}/audit", batch_id)
+        messages = extract.extract_messages(accepted)
+        sinks.upsert_keyed(
+            messages.select(*BACKFILL_COLUMNS, "seq", "pos"), f"{out}/messages", key="id", batch_id=batch_id, order=["seq", "pos"]
+        )
+    finally:
+        parsed.unpersist()
     return {"rejects": f"{out}/rejects", "audit": f"{out}/audit", "messages": f"{out}/messages"}
 
 
@@ -266,7 +270,10 @@ def load_months(pages: DataFrame, out: str) -> None:
 
     The store lasts: months that earlier calls loaded stay, and loading one
     again changes nothing. Captures without a time are rejected, as batch 0.
+    An archive in order of time has a month in one place, so each month is
+    dealt to all tasks.
     """
+    tasks = pages.sparkSession.sparkContext.defaultParallelism
     captures = pages.where(extract.is_transcript())
     undated = captures.where("captured_at is null").select("seq", "url", F.lit("capture has no time").alias("error"))
     sinks.write_batch(undated, f"{out}/rejects", 0)
@@ -275,7 +282,7 @@ def load_months(pages: DataFrame, out: str) -> None:
         start = F.lit(first).cast("timestamp")
         end = F.add_months(F.lit(first), 1).cast("timestamp")
         in_month = (F.col("captured_at") >= start) & (F.col("captured_at") < end)
-        backfill(captures.where(in_month), out, batch_id=first.year * 100 + first.month, complete_only=True)
+        backfill(captures.where(in_month).repartition(tasks), out, batch_id=first.year * 100 + first.month, complete_only=True)
 
 
 def _month(time) -> "F.Column":

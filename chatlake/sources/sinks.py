@@ -28,9 +28,10 @@ def _as_list(cols) -> list[str]:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table at ``path``; other batches stay."""
+    """Write ``df`` as batch ``batch_id`` of the table at ``path``, in few files; other batches stay."""
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake import schemas
 from chatlake.operators import enrich, influence, search
 from chatlake.plans import loads
+from chatlake.sources import storage
 
 SITE = "https://chat.example.net"
 
@@ -78,3 +81,22 @@ def test_monthly_runs_share_one_store(spark, tmp_path):
         assert sorted(map(tuple, loads.monthly_report(pages, str(tmp_path)).collect())) == expected
         kept = {row["id"]: row["content"] for row in loads.read_backfilled(spark, str(tmp_path)).collect()}
         assert kept == {10: "1", 11: "2", 12: "9", 13: "2"}
+
+
+def test_monthly_runs_write_few_files(spark, tmp_path):
+    miscounted = '<html><div class="monologue"><div class="message" id="message-1"><div class="content">id="message</div></div></div></html>'
+    rows = [(seq, f"{SITE}/transcript/1/2024/1/{seq}", 1, datetime(2024, 1, 1), miscounted if seq % 2 else None) for seq in range(64)]
+    kept = Path(storage.shared_root(spark).removeprefix("file:"))
+    before = set(kept.rglob("part-*"))
+    loads.load_months(spark.createDataFrame(rows, schemas.PAGE_CAPTURES), str(tmp_path))
+    assert {name: len(list(tmp_path.glob(f"{name}/*/*.parquet"))) for name in ("rejects", "audit", "messages")} == {"rejects": 1, "audit": 1, "messages": 1}
+    assert set(kept.rglob("part-*")) <= before
+
+
+def test_a_month_kept_in_one_place_is_dealt_to_all_tasks(spark, tmp_path, monkeypatch):
+    rows = [(seq, f"{SITE}/transcript/1/2024/1/{seq}", 1, datetime(2024, 1 + seq // 16, 1), None) for seq in range(128)]
+    pages = spark.createDataFrame(rows, schemas.PAGE_CAPTURES)
+    largest = []
+    monkeypatch.setattr(loads, "backfill", lambda pages, *_, **__: largest.append(pages.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]))
+    loads.load_months(pages, str(tmp_path))
+    assert len(largest) == 8 and max(largest) <= 4
