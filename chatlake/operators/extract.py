saved_pages_load: read every saved file once

Symptom: a load of saved pages read all files twice: to parse them, and again to list those that were cut short.
Evidence: 36,289 rows were read for 823 files, and writing the rejects scanned the folder again (4,098 tasks and 13 s of task time for 8,195 files).
Fix: pages that must not be loaded pass through the parser unread with their reason, so rejects come from the parsed pages. Loads of captures do the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2146 -> 898 s, shuffle 1.07 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 9478 -> 4059 s, shuffle 6.49 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 12.56 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1983 -> 853 s, shuffle 1.07 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -184,8 +184,9 @@ def _path_matches(pattern: str, site: str):
 def _transcript_row(row: dict) -> dict:
     body = row["body"]
     base = {"url": row["url"], "seq": row["seq"], "entity_id": row["entity_id"], "markers": row["markers"]}
-    if body is None or body == "":
-        return {**base, "error": "no body" if body is None else "empty body", "messages": [], "monologues": [], "links": []}
+    refused = row.get("refused")
+    if refused or body is None or body == "":
+        return {**base, "error": refused or ("no body" if body is None else "empty body"), "messages": [], "monologues": [], "links": []}
     try:
         parsed = page_rules.parse_transcript(body, landing=bool(row["landing"]))
     except Exception as problem:  # one page must never end a load
@@ -193,21 +194,23 @@ def _transcript_row(row: dict) -> dict:
     return {**base, **parsed}
 
 
-def parse_transcript_pages(pages: DataFrame, site: str = SITE) -> DataFrame:
+def parse_transcript_pages(pages: DataFrame, site: str = SITE, refused: Column | None = None) -> DataFrame:
     """One row per transcript capture with its messages, author blocks, links and room.
 
     ``error`` is set for captures that cannot be loaded (no body, a message
     with several reply links or star blocks, a non-integer message id).
-    ``markers`` counts the literal text ``id="message`` in the body.
+    ``markers`` counts the literal text ``id="message`` in the body. Captures
+    for which ``refused`` holds a text are not read; the text is their ``error``.
     """
     landing = url_path(F.col("url"), site).rlike(r"^/transcript/[0-9]+$")
-    return parse_transcripts(pages.where(is_transcript(site)), landing)
+    return parse_transcripts(pages.where(is_transcript(site)), landing, refused)
 
 
-def parse_transcripts(pages: DataFrame, landing: Column) -> DataFrame:
+def parse_transcripts(pages: DataFrame, landing: Column, refused: Column | None = None) -> DataFrame:
     """As ``parse_transcript_pages``, for pages that are all transcripts whatever their ``url``."""
     markers = F.coalesce(F.regexp_count(F.col("body"), F.lit('id="message')), F.lit(0)).cast("bigint")
-    transcripts = pages.select("url", "seq", "entity_id", "body", landing.alias("landing"), markers.alias("markers"))
+    read = [F.col("body")] if refused is None else [F.when(refused.isNull(), F.col("body")).alias("body"), refused.alias("refused")]
+    transcripts = pages.select("url", "seq", "entity_id", *read, landing.alias("landing"), markers.alias("markers"))
     return spread(transcripts).mapInArrow(_arrow_mapper(_transcript_row, PARSED_TRANSCRIPT), PARSED_TRANSCRIPT)
 
 
@@ -221,6 +224,11 @@ def is_complete() -> "F.Column":
     return F.coalesce(F.col("body").endswith("</html>"), F.lit(False))
 
 
+def cut_short() -> "F.Column":
+    """Why a capture that is not complete cannot be loaded, NULL for the others."""
+    return F.when(~is_complete(), "page is cut short")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull())
 

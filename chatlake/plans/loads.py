@@ -187,10 +187,9 @@ def read_backfilled(spark: SparkSession, out: str) -> DataFrame:
     return stored.select(*BACKFILL_COLUMNS)
 
 
-def _load_transcripts(parsed: DataFrame, cut_short: DataFrame, path: str, batch: str) -> DataFrame:
+def _load_transcripts(parsed: DataFrame, path: str, batch: str) -> DataFrame:
     """Quarantine rejected pages, report those whose markers were miscounted, and return the rest's messages."""
     _, rejects = extract.split_rejects(parsed)
-    rejects = rejects.unionByName(cut_short.select("seq", "url", "error"))
     message_store.write_report(rejects, path, "rejects", batch)
     message_store.write_report(extract.audit_extraction(parsed), path, "audit", batch)
     return extract.extract_messages(parsed)
@@ -203,10 +202,9 @@ def load_captures(pages: DataFrame, path: str, batch: str) -> None:
     table ``rejects`` beside the messages (url, seq, error).
     """
     captures = pages.where(extract.is_transcript()).dropDuplicates(["seq"])
-    error = F.when(F.col("captured_at").isNull(), "capture has no time").when(~extract.is_complete(), "page is cut short")
-    captures = captures.withColumn("error", error)
-    parsed = storage.cut_lineage(extract.parse_transcript_pages(captures.where("error is null")))
-    messages = _load_transcripts(parsed, captures.where("error is not null"), path, batch)
+    refused = F.when(F.col("captured_at").isNull(), "capture has no time").otherwise(extract.cut_short())
+    parsed = storage.cut_lineage(extract.parse_transcript_pages(captures, refused=refused))
+    messages = _load_transcripts(parsed, path, batch)
     dated = messages.join(captures.select("seq", F.unix_micros("captured_at").alias("at")), "seq")
     version = F.array(F.col("at"), F.lit(1).cast("bigint"), F.col("seq"), F.col("pos").cast("bigint"))
     message_store.write_messages(dated.withColumn("version", version).withColumn("source", F.lit("page")), path, batch)
@@ -220,9 +218,9 @@ def load_saved_pages(spark: SparkSession, folder: str, path: str, batch: str = "
     on; ``rejects`` and ``audit`` (files whose message markers were miscounted)
     are kept beside the messages.
     """
-    files = tables.read_page_files(spark, folder).withColumn("error", F.when(~extract.is_complete(), "page is cut short"))
-    parsed = storage.cut_lineage(extract.parse_transcripts(files.where("error is null"), F.lit(False)))
-    messages = _load_transcripts(parsed, files.where("error is not null"), path, batch)
+    files = tables.read_page_files(spark, folder)
+    parsed = storage.cut_lineage(extract.parse_transcripts(files, F.lit(False), extract.cut_short()))
+    messages = _load_transcripts(parsed, path, batch)
     version = F.array(F.col("seq"), F.xxhash64("url"), F.col("pos").cast("bigint"))
     message_store.write_messages(messages.withColumn("version", version).withColumn("source", F.lit("file")), path, batch)
 

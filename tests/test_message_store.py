@@ -67,6 +67,18 @@ def test_saved_pages_in_nested_folders(spark, tmp_path):
         assert [(r["seq"], r["expected"], r["extracted"]) for r in spark.read.parquet(f"{store}/audit").collect()] == [(5, 2, 1)]
 
 
+def test_saved_pages_are_read_once(spark, tmp_path, monkeypatch):
+    """What a load reports and stores comes from the pages parsed before, not from another look at the files."""
+    (tmp_path / "1.html").write_text(page((1, "cut short"), end=""))
+    (tmp_path / "2.html").write_text(page((2, "whole")))
+    plans = []
+    keep = lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(message_store, "write_report", keep)
+    monkeypatch.setattr(message_store, "write_messages", keep)
+    loads.load_saved_pages(spark, str(tmp_path), "unused")
+    assert len(plans) == 3 and not any("FileScan" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_writers_in_any_order_give_the_latest_write(spark, tmp_path, seed):
     rng = random.Random(seed)
