monthly_store_runs: read each month's captures once

Symptom: every month's run scanned the page archive three times and shuffled its pages twice.
Evidence: 264,449 rows read for 2,555 captures. One scan and shuffle only counted partitions before parsing, one fed the parser, and one looked for pages that were cut short.
Fix: repartitioned pages are counted by their plan instead of by running their shuffle, and pages that were cut short pass through the parser unread with their reason.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1304 -> 1010 s, shuffle 1.10 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.95 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 5589 -> 3865 s, shuffle 6.46 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 11.63 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1306 -> 1022 s, shuffle 1.10 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.95 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -20,7 +20,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    # Rows that were just repartitioned are counted by their plan: ``df.rdd`` would run that shuffle only to count.
+    planned = df._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+    if (planned or df.rdd.getNumPartitions()) < target:
         return df.repartition(target)
     return df
 

@@ -159,13 +159,10 @@ def backfill(pages: DataFrame, out: str, batch_id: int = 0, complete_only: bool
     batch rewrites the same partitions. With ``complete_only``, captures that
     were cut short are rejected too.
     """
-    whole = pages.where(extract.is_complete()) if complete_only else pages
-    parsed = extract.parse_transcript_pages(whole).persist(StorageLevel.DISK_ONLY)
+    refused = extract.cut_short() if complete_only else None
+    parsed = extract.parse_transcript_pages(pages, refused=refused).persist(StorageLevel.DISK_ONLY)
     try:
         accepted, rejects = extract.split_rejects(parsed)
-        if complete_only:
-            cut = pages.where(extract.is_transcript() & ~extract.is_complete())
-            rejects = rejects.unionByName(cut.select("seq", "url", F.lit("page is cut short").alias("error")))
         sinks.write_batch(rejects, f"{out}/rejects", batch_id)
         sinks.write_batch(extract.audit_extraction(parsed), f"{out}/audit", batch_id)
         messages = extract.extract_messages(accepted)

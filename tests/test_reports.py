@@ -100,3 +100,18 @@ def test_a_month_kept_in_one_place_is_dealt_to_all_tasks(spark, tmp_path, monkey
     monkeypatch.setattr(loads, "backfill", lambda pages, *_, **__: largest.append(pages.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]))
     loads.load_months(pages, str(tmp_path))
     assert len(largest) == 8 and max(largest) <= 4
+
+
+def test_a_month_is_read_and_dealt_once(spark, tmp_path):
+    rows = [(seq, f"{SITE}/transcript/1/2024/1/{seq}", 1, datetime(2024, 1, 1), "<html></html>" if seq % 2 else "<html>") for seq in range(64)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    pages = spark.createDataFrame(rows, schemas.PAGE_CAPTURES).mapInArrow(counted, schemas.PAGE_CAPTURES)
+    loads.backfill(pages.repartition(16), str(tmp_path), complete_only=True)
+    assert reads.value == 64
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 32
