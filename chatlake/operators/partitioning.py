saved_pages_load: let tasks share small files

Symptom: a load of small saved pages spent most of its time starting tasks.
Evidence: 8,195 files were parsed in 2,049 tasks, and Python needs about 55 ms of CPU for each task before it reads a page. Three later steps ran over as many partitions.
Fix: 16 partitions of the file scan go to one task, without a shuffle. The number of tasks still grows with the files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2146 -> 898 s, shuffle 1.07 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 9478 -> 4059 s, shuffle 6.49 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 12.56 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1983 -> 853 s, shuffle 1.07 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Parts that the rows of one key are dealt to.
 PARTS = 32
+# Partitions of a scan of small files that one task reads.
+SMALL_SCANS = 16
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -27,6 +29,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def gather(files: DataFrame) -> DataFrame:
+    """Merge the partitions of a scan of small files, without a shuffle, so that starting tasks isn't most of the work.
+
+    A scan counts 4 MB for each file beside its size. So if files have up to
+    256 KB, a task still reads no more than one of a scan of large files.
+    """
+    partitions = files.rdd.getNumPartitions()
+    return files.coalesce(max(partitions // SMALL_SCANS, min(partitions, files.sparkSession.sparkContext.defaultParallelism)))
+
+
 def join_attributes(rows: DataFrame, attributes: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join of ``rows`` with ``attributes``, which has one row for each ``key``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlake import schemas
-from chatlake.operators import content, extract, privacy, stats, store
+from chatlake.operators import content, extract, partitioning, privacy, stats, store
 from chatlake.sources import message_store, sinks, storage, tables
 
 TOP_POSTERS_BOARD = "top25_posters"
@@ -215,7 +215,7 @@ def load_saved_pages(spark: SparkSession, folder: str, path: str, batch: str = "
     on; ``rejects`` and ``audit`` (files whose message markers were miscounted)
     are kept beside the messages.
     """
-    files = tables.read_page_files(spark, folder)
+    files = partitioning.gather(tables.read_page_files(spark, folder))
     parsed = storage.cut_lineage(extract.parse_transcripts(files, F.lit(False), extract.cut_short()))
     messages = _load_transcripts(parsed, path, batch)
     version = F.array(F.col("seq"), F.xxhash64("url"), F.col("pos").cast("bigint"))

@@ -79,6 +79,21 @@ def test_saved_pages_are_read_once(spark, tmp_path, monkeypatch):
     assert len(plans) == 3 and not any("FileScan" in plan for plan in plans)
 
 
+def test_many_small_files_share_tasks(spark, tmp_path, monkeypatch):
+    for number in range(320):
+        (tmp_path / f"{number}.html").write_text(page((number, "text")))
+    tasks = []
+    cut = loads.storage.cut_lineage
+    monkeypatch.setattr(loads.storage, "cut_lineage", lambda parsed: tasks.append(parsed.rdd.getNumPartitions()) or cut(parsed))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # a partition for each file
+    try:
+        loads.load_saved_pages(spark, str(tmp_path), str(tmp_path / "store"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks == [20]
+    assert message_store.read_messages(spark, str(tmp_path / "store")).count() == 320
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_writers_in_any_order_give_the_latest_write(spark, tmp_path, seed):
     rng = random.Random(seed)
